@@ -1,0 +1,53 @@
+"""Small relational building blocks used by the lake jobs.
+
+They are thin on purpose: each is one DataFrame call, named for the rule it
+states, so jobs read as the rules they apply and Catalyst still sees plain
+projections and filters it can push into the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Keep, order and rename columns: ``{"old": "new", ...}``; None keeps all."""
+    if mapping is None:
+        return df.select("*")
+    return df.select(*[df[old].alias(new) for old, new in mapping.items()])
+
+
+def replace_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Replace column ``name`` with ``value``, keeping its position."""
+    return df.withColumn(name, value)
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows where ``column`` equals ``value`` exactly; nulls drop out."""
+    return df.where(df[column] == F.lit(value))
+
+
+def filter_required(df: DataFrame, equals: dict[str, object], required: list[str]) -> DataFrame:
+    """Rows matching every ``equals`` pair with every ``required`` column non-null."""
+    cond = F.lit(True)
+    for column, value in equals.items():
+        cond = cond & (df[column] == F.lit(value))
+    for column in required:
+        cond = cond & df[column].isNotNull()
+    return df.where(cond)
+
+
+def filter_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is null (NaN and empty strings are values)."""
+    return df.where(df[column].isNull())
+
+
+def drill_down(df: DataFrame, key_values: dict[str, object]) -> DataFrame:
+    """Every row whose key columns equal the given values exactly."""
+    return filter_required(df, key_values, [])
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove repeated rows over all columns; nulls compare equal."""
+    return df.distinct()
