@@ -56,3 +56,4 @@ class StarInputs:
         states = self.raw("us_states")
         tables.check_state_names(raw, states)
         return tables.demographics_rows(raw, states)
+

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from arrivalake.functions.stats import pair_count, pearson
 from arrivalake.operators.ranking import top_k_by_rank
+from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
 from arrivalake.session import scratch_path
 from arrivalake.sources.lake import scan_table, write_lake_table
@@ -345,3 +346,68 @@ def arrivals_feature_regression(
         [(name, coef, n) for name, coef in zip(names, coefficients)],
         "term string, coefficient double, cities bigint",
     )
+
+
+# Reference SQL (DuckDB) for the star-schema jobs, over the raw inputs as views.
+
+ARRIVALS_WITH_PORT_SQL = f"WITH {_sql.ARRIVALS_AT_PORT_SQL} SELECT * FROM arrivals_at_port"
+
+ARRIVALS_WITH_COUNTRY_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL},{_sql.COUNTRY_DIMENSION_SQL}
+SELECT a.*, c.country_name
+FROM arrivals a LEFT JOIN countries c ON CAST(a.origin_country_code AS BIGINT) = c.country_code"""
+
+ARRIVALS_VS_DEMOGRAPHICS_SQL = f"""WITH {_sql.CITY_FEATURES_SQL}
+SELECT c.city, c.state, c.arrivals, coalesce(d.demographics_rows, 0) AS demographics_rows,
+       d.median_age, d.male_pct, d.female_pct, d.veteran_pct, d.foreigner_pct
+FROM per_city c LEFT JOIN demo_city d ON c.city = d.city AND c.state = d.state"""
+
+ARRIVALS_VS_AIRPORTS_SQL = f"""WITH {_sql.CITY_FEATURES_SQL}
+SELECT c.city, c.state, c.arrivals, coalesce(a.airport_rows, 0) AS airport_rows,
+       CAST(a.small_airport AS BIGINT) AS small_airport,
+       CAST(a.medium_airport AS BIGINT) AS medium_airport,
+       CAST(a.large_airport AS BIGINT) AS large_airport
+FROM per_city c LEFT JOIN air_city a ON c.city = a.city AND c.state = a.state"""
+
+ARRIVALS_VS_TEMPERATURE_SQL = f"""WITH {_sql.CITY_FEATURES_SQL}
+SELECT c.city, c.state, c.arrivals, coalesce(t.readings, 0) AS readings, t.avg_temp
+FROM per_city c LEFT JOIN temp_city t ON c.city = t.city"""
+
+ARRIVALS_BY_CITY_VISA_SQL = f"""WITH {_sql.CATEGORIZED_ARRIVALS_SQL}
+SELECT visa_category, state, city, count(*) AS arrivals
+FROM categorized GROUP BY visa_category, state, city"""
+
+TOP_CITIES_BY_VISA_SQL = f"""WITH {_sql.CATEGORIZED_ARRIVALS_SQL},
+counts AS (
+  SELECT visa_category, state, city, count(*) AS arrivals
+  FROM categorized WHERE city IS NOT NULL GROUP BY visa_category, state, city),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY visa_category ORDER BY arrivals DESC) AS INTEGER) AS rank FROM counts)
+SELECT visa_category, state, city, arrivals, rank FROM ranked WHERE rank <= 1"""
+
+CITY_FEATURES_TABLE_SQL = f"WITH {_sql.CITY_FEATURES_SQL} SELECT * FROM features"
+
+FEATURE_CORRELATION_SQL = f"""WITH {_sql.CITY_FEATURES_SQL}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, count({f}) FILTER (WHERE arrivals IS NOT NULL) AS cities, "
+    f"{_sql.pearson_sql('CAST(arrivals AS DOUBLE)', f'CAST({f} AS DOUBLE)')} AS r FROM features"
+    for f in CITY_FEATURES
+)
+
+FEATURE_CORRELATION_BY_VISA_CATEGORY_SQL = f"""WITH {_sql.CITY_FEATURES_SQL},{_sql.VISA_CATEGORY_SQL},
+categorized AS (
+  SELECT a.*, coalesce(v.v_category, 'other') AS visa_category
+  FROM arrivals_at_port a LEFT JOIN visa v ON a.visatype = v.v_visatype),
+categories AS (SELECT DISTINCT visa_category FROM categorized),
+category_city AS (
+  SELECT visa_category, city, state, count(*) AS n FROM categorized WHERE city IS NOT NULL
+  GROUP BY visa_category, city, state),
+grid AS (
+  SELECT k.visa_category, f.*, CAST(coalesce(cc.n, 0) AS DOUBLE) AS y
+  FROM categories k CROSS JOIN features f
+  LEFT JOIN category_city cc
+    ON cc.visa_category = k.visa_category AND cc.city = f.city AND cc.state IS NOT DISTINCT FROM f.state)
+""" + "\nUNION ALL\n".join(
+    f"SELECT visa_category, '{f}' AS feature, count({f}) AS cities, "
+    f"{_sql.pearson_sql('y', f'CAST({f} AS DOUBLE)')} AS r FROM grid GROUP BY visa_category"
+    for f in CITY_FEATURES
+)

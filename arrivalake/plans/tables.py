@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from arrivalake.functions.codes import count_equal, int_code, ratio, region_suffix
 from arrivalake.functions.states import UnknownStateError, abbreviate_with_table
 from arrivalake.operators.dimensions import unique_dimension
+from arrivalake.plans import sql_blocks as _sql
 from arrivalake.session import scratch_path
 from arrivalake.sources.lake import scan_table, write_lake_table
 from arrivalake.sources.raw import RawSource, read_raw
@@ -184,3 +185,13 @@ def countries_table(
     root = _lake_root(spark, lake_root)
     write_lake_table(countries_rows(read_raw(spark, source, "country_codes")), root, "countries", mode)
     return scan_table(spark, root, "countries")
+
+
+# Reference SQL (DuckDB) for each table, over the raw inputs as views.
+
+IMMIGRATION_TABLE_SQL = f"WITH {_sql.ARRIVALS_FACT_SQL} SELECT * FROM arrivals"
+TEMPERATURE_TABLE_SQL = f"WITH {_sql.US_TEMPERATURE_SQL} SELECT * FROM temperature"
+AIRPORT_TABLE_SQL = f"WITH {_sql.AIRPORT_SUMMARY_SQL} SELECT * FROM airport"
+DEMOGRAPHICS_TABLE_SQL = f"WITH {_sql.DEMOGRAPHIC_PROFILES_SQL} SELECT * FROM demographics"
+PORT_TABLE_SQL = f"WITH {_sql.PORT_DIMENSION_SQL} SELECT * FROM port"
+COUNTRIES_TABLE_SQL = f"WITH {_sql.COUNTRY_DIMENSION_SQL} SELECT * FROM countries"
