@@ -217,6 +217,41 @@ def arrivals_vs_entry_month_temperature(spark: SparkSession, source: str | RawSo
     return joined.select("city", "state", "entry_month", "arrivals", "avg_temp")
 
 
+def arrivals_by_port_visa_month(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Arrivals per entry port, visa category and entry month (the fact's main rollup)."""
+    s = StarInputs(spark, source)
+    arrivals = with_visa_category(s.arrivals, s.visa_types)
+    return count_by(arrivals, ["entry_port_code", "visa_category", "entry_year", "entry_month"])
+
+
+def stay_length_by_visa_category(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Length of stay (departure day minus arrival day) per visa category.
+
+    Over raw records with both dates: stays counts those with departure on or
+    after arrival, and their mean, median (exact, interpolated; one counter
+    per distinct day count) and longest stay; negative_stays counts records
+    whose departure precedes arrival, which are left out of the statistics.
+    """
+    s = StarInputs(spark, source)
+    raw = s.raw("i94_arrivals").select("visatype", "arrdate", "depdate")
+    v = s.visa_types.select(F.col("visatype").alias("__visatype"), F.col("visa_category").alias("__category"))
+    joined = raw.join(v, raw["visatype"] == v["__visatype"], "left")
+    days = F.col("depdate") - F.col("arrdate")
+    stay = F.when(days >= 0, days)
+    categorized = joined.select(
+        F.coalesce(F.col("__category"), F.lit("other")).alias("visa_category"),
+        stay.alias("stay"),
+        (days < 0).alias("negative"),
+    )
+    return categorized.groupBy("visa_category").agg(
+        F.count("stay").alias("stays"),
+        F.avg("stay").alias("mean_days"),
+        F.percentile(F.col("stay"), F.lit(0.5)).cast("double").alias("median_days"),
+        F.max("stay").alias("max_days"),
+        F.count_if(F.col("negative")).cast("long").alias("negative_stays"),
+    )
+
+
 # Reference SQL (DuckDB) for the reports, over the raw inputs as views.
 
 ARRIVALS_BY_PORT_MONTH_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL}
@@ -318,3 +353,20 @@ counts AS (SELECT city, state, entry_month, count(*) AS arrivals FROM arrivals_a
            WHERE city IS NOT NULL AND entry_month IS NOT NULL GROUP BY city, state, entry_month)
 SELECT c.city, c.state, c.entry_month, c.arrivals, n.avg_temp
 FROM counts c LEFT JOIN normals n ON c.city = n.city AND c.entry_month = n.month"""
+
+ARRIVALS_BY_PORT_VISA_MONTH_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL},{_sql.VISA_CATEGORY_SQL},
+categorized AS (
+  SELECT a.*, coalesce(v.v_category, 'other') AS visa_category
+  FROM arrivals a LEFT JOIN visa v ON a.visatype = v.v_visatype)
+SELECT entry_port_code, visa_category, entry_year, entry_month, count(*) AS arrivals
+FROM categorized GROUP BY entry_port_code, visa_category, entry_year, entry_month"""
+
+STAY_LENGTH_BY_VISA_CATEGORY_SQL = f"""WITH {_sql.VISA_CATEGORY_SQL},
+stays AS (
+  SELECT coalesce(v.v_category, 'other') AS visa_category,
+         CASE WHEN r.depdate - r.arrdate >= 0 THEN r.depdate - r.arrdate END AS stay,
+         r.depdate - r.arrdate < 0 AS negative
+  FROM i94_arrivals r LEFT JOIN visa v ON r.visatype = v.v_visatype)
+SELECT visa_category, count(stay) AS stays, avg(stay) AS mean_days, quantile_cont(stay, 0.5) AS median_days,
+       max(stay) AS max_days, count(*) FILTER (WHERE negative) AS negative_stays
+FROM stays GROUP BY visa_category"""
