@@ -16,6 +16,21 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def row_count(df: DataFrame) -> int:
+    """Number of rows (one aggregate job)."""
+    return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
+def category_counts(df: DataFrame, keys: list[str], column: str, values: list[str]) -> DataFrame:
+    """One bigint count column per listed value of ``column``, per key; 0 when absent.
+
+    Unlike ``pivot().count()``, a value with no rows in a group gives 0, not null.
+    """
+    return df.groupBy(*keys).agg(
+        *[F.count_if(F.col(column) == F.lit(v)).cast("long").alias(v) for v in values]
+    )
+
+
 def _rows_from_one(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into one row per struct."""
     return agg_row.select(F.inline(F.array(*structs)))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from arrivalake import schemas
 
-_EXTENSIONS = {"parquet": "parquet", "csv": "csv", "delimited": "csv"}
+_EXTENSIONS = {"parquet": "parquet", "csv": "csv", "delimited": "csv", "sas": "sas7bdat"}
 
 
 def scan_csv(
@@ -80,7 +80,8 @@ class RawSource:
 
     ``root`` holds one file or folder per input named ``<name>.<ext>`` unless
     ``paths`` names it explicitly.  ``formats`` overrides the format per input,
-    for example ``{"city_demographics": "delimited"}`` for a ``;`` file.
+    for example ``{"city_demographics": "delimited"}`` for a ``;`` file or
+    ``{"i94_arrivals": "sas"}`` for a folder of SAS7BDAT files.
     """
 
     root: str
@@ -106,6 +107,10 @@ class RawSource:
         if fmt == "delimited":
             renames = schemas.DEMOGRAPHICS_HEADERS if name == "city_demographics" else None
             return scan_delimited(spark, path, sep=";", schema=schema, renames=renames)
+        if fmt == "sas":
+            from arrivalake.sources.sas import ingest_sas
+
+            return ingest_sas(spark, path, schema)
         raise ValueError(f"unknown raw format {fmt!r}")
 
 
@@ -117,3 +122,14 @@ def raw_source(source: str | RawSource) -> RawSource:
 def read_raw(spark: SparkSession, source: str | RawSource, name: str) -> DataFrame:
     """Read one raw input by name from a root folder or a RawSource."""
     return raw_source(source).read(spark, name)
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register each DataFrame as a temporary view under its name and run ``sql``.
+
+    Views are session-scoped; the plan is the same Catalyst plan the DataFrame
+    API would build.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
