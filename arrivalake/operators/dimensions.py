@@ -66,6 +66,34 @@ def key_report(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
+def key_checks(specs: dict[str, tuple[DataFrame, list[str]]]) -> dict[str, KeyCheck]:
+    """Key checks of several dimensions in one Spark job (a union of one-row reports)."""
+    reports = [key_report(df, keys, name) for name, (df, keys) in specs.items()]
+    if not reports:
+        return {}
+    union = reports[0]
+    for r in reports[1:]:
+        union = union.unionByName(r)
+    return {
+        r["dimension"]: KeyCheck(int(r["rows"]), int(r["distinct_keys"]), int(r["conflicting_keys"]))
+        for r in union.collect()
+    }
+
+
+def keyed_dimension(
+    df: DataFrame, check: KeyCheck, keys: list[str], name: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """The deduplicated dimension, given its key check; conflicting keys fail.
+
+    The check's distinct-key count bounds the dimension's size: with at most
+    ``max_broadcast_rows`` keys it is marked for broadcast.
+    """
+    if check.conflicting_keys:
+        raise DimensionKeyError(f"{name}: {check.conflicting_keys} key(s) of {keys} carry conflicting rows")
+    out = df.dropDuplicates()
+    return F.broadcast(out) if check.distinct_keys <= max_broadcast_rows else out
+
+
 def unique_dimension(
     df: DataFrame, keys: list[str], name: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
@@ -73,16 +101,9 @@ def unique_dimension(
 
     Returns the deduplicated dimension.  The check is one small aggregation
     over the dimension (an action), run before any fact row is touched, so a
-    failing job writes nothing.  The same count bounds the dimension's size:
-    with at most ``max_broadcast_rows`` keys it is marked for broadcast.
+    failing job writes nothing.
     """
-    check = key_check(df, keys)
-    if check.conflicting_keys:
-        raise DimensionKeyError(
-            f"{name}: {check.conflicting_keys} key(s) of {keys} carry conflicting rows"
-        )
-    out = df.dropDuplicates()
-    return F.broadcast(out) if check.distinct_keys <= max_broadcast_rows else out
+    return keyed_dimension(df, key_check(df, keys), keys, name, max_broadcast_rows)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

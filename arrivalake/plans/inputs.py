@@ -1,8 +1,9 @@
 """Shared inputs of the analytics jobs, built lazily from the raw deliveries.
 
-Each property is a DataFrame in lake-table form.  Dimension properties run
-their key check (one small aggregation) the first time they are used and come
-back marked for broadcast when their measured size allows it.
+Each property is a DataFrame in lake-table form.  The first time any
+code-list dimension (ports, countries, visa types) is used, all three are
+key-checked in one small Spark job; each then comes back deduplicated and
+marked for broadcast when its measured size allows it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrivalake.operators.dimensions import KeyCheck, key_checks, keyed_dimension
 from arrivalake.plans import tables
 from arrivalake.sources.raw import RawSource, raw_source, read_raw
 
@@ -30,17 +32,33 @@ class StarInputs:
         """The arrivals fact: one row per raw arrival record."""
         return tables.immigration_rows(self.raw("i94_arrivals"))
 
+    _DIMENSION_SOURCES = {"port": "port_codes", "countries": "country_codes", "visa_types": "visa_types"}
+
+    def _dimension_input(self, name: str) -> DataFrame:
+        select, _keys = tables.DIMENSION_KEYS[name]
+        return select(self.raw(self._DIMENSION_SOURCES[name]))
+
+    @cached_property
+    def _dimension_checks(self) -> dict[str, KeyCheck]:
+        return key_checks(
+            {name: (self._dimension_input(name), keys) for name, (_, keys) in tables.DIMENSION_KEYS.items()}
+        )
+
+    def _dimension(self, name: str) -> DataFrame:
+        keys = tables.DIMENSION_KEYS[name][1]
+        return keyed_dimension(self._dimension_input(name), self._dimension_checks[name], keys, name)
+
     @cached_property
     def ports(self) -> DataFrame:
-        return tables.port_rows(self.raw("port_codes"))
+        return self._dimension("port")
 
     @cached_property
     def countries(self) -> DataFrame:
-        return tables.countries_rows(self.raw("country_codes"))
+        return self._dimension("countries")
 
     @cached_property
     def visa_types(self) -> DataFrame:
-        return tables.visa_category_rows(self.raw("visa_types"))
+        return self._dimension("visa_types")
 
     @cached_property
     def temperature(self) -> DataFrame:

@@ -39,8 +39,9 @@ DEMOGRAPHIC_NUMBERS = (
 )
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Accuracy of percentile_approx: rank error about 1 / accuracy of the count.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of percentile_approx: the rank error is at most count / accuracy,
+# a tenth of the 1% of the count these summaries allow.
+QUANTILE_ACCURACY = 1_000
 
 
 def null_profile(spark: SparkSession, source: str | RawSource) -> DataFrame:

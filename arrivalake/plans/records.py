@@ -65,7 +65,9 @@ def upsert_latest(
         merged = merged.checkpoint(eager=True)
     else:
         merged = latest_versions(batch, key, version)
-    refresh_partitions(merged, path, [BUCKET_COLUMN])
+    # Rebalancing on the bucket keeps each bucket's rows in few files (adaptive
+    # execution splits a large bucket and packs small ones).
+    refresh_partitions(merged.hint("rebalance", BUCKET_COLUMN), path, [BUCKET_COLUMN])
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType = ARRIVALS_RAW) -> DataFrame:

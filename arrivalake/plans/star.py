@@ -170,34 +170,33 @@ def feature_correlations(features: DataFrame, target: str = "arrivals") -> DataF
     return one.select(F.inline(F.array(*structs)))
 
 
-def correlations_by_category(features: DataFrame, by_city_visa: DataFrame) -> DataFrame:
+def correlations_by_category(features: DataFrame, by_city_visa: DataFrame, categories: list[str]) -> DataFrame:
     """visa_category, feature, cities, r for every category seen among arrivals.
 
     Each category's per-city count is pivoted into a column (0 where a city
     has none), so one aggregation over the city table gives every
-    (category, feature) pair without a cross join.  The category list is the
-    distinct categories of the arrivals, bounded by the visa type dimension.
+    (category, feature) pair without a cross join.  ``categories`` are the
+    possible categories (the visa dimension's, plus 'other'); those with no
+    arrivals at all, null-city arrivals included, are left out in the same
+    aggregation, so no extra pass over the arrivals is needed.
     """
-    categories = sorted(r[0] for r in by_city_visa.select("visa_category").distinct().collect())
-    counts = (
-        by_city_visa.where(F.col("city").isNotNull())
-        .groupBy("city", "state")
-        .pivot("visa_category", categories)
-        .agg(F.sum("arrivals"))
-    )
+    counts = by_city_visa.groupBy("city", "state").pivot("visa_category", categories).agg(F.sum("arrivals"))
     renamed = counts.select(
         F.col("city").alias("__city"),
         F.col("state").alias("__state"),
         *[F.col(f"`{c}`").alias(f"__cat{j}") for j, c in enumerate(categories)],
     )
+    # The outer join keeps the unknown-port row (null city) for the category
+    # totals; having no features, it takes no part in any correlation.
     joined = features.join(
         renamed,
         (features["city"] == renamed["__city"]) & features["state"].eqNullSafe(renamed["__state"]),
-        "left",
+        "full_outer",
     )
     aggs, structs = [], []
     for j, cat in enumerate(categories):
         y = F.coalesce(F.col(f"__cat{j}"), F.lit(0)).cast("double")
+        aggs.append(F.sum(y).alias(f"__total{j}"))
         for i, f in enumerate(CITY_FEATURES):
             aggs += [
                 F.count(F.col(f)).alias(f"__n{j}_{i}"),
@@ -209,11 +208,13 @@ def correlations_by_category(features: DataFrame, by_city_visa: DataFrame) -> Da
                     F.lit(f).alias("feature"),
                     F.col(f"__n{j}_{i}").cast("long").alias("cities"),
                     F.col(f"__r{j}_{i}").alias("r"),
+                    (F.col(f"__total{j}") > 0).alias("__seen"),
                 )
             )
     if not structs:
         return features.sparkSession.createDataFrame([], "visa_category string, feature string, cities bigint, r double")
-    return joined.agg(*aggs).select(F.inline(F.array(*structs)))
+    rows = joined.agg(*aggs).select(F.inline(F.array(*structs)))
+    return rows.where(F.col("__seen")).drop("__seen")
 
 
 def ols_fit(features: DataFrame, target: str = "arrivals", terms: tuple[str, ...] = REGRESSION_FEATURES) -> tuple[int, list[float | None]]:
@@ -322,9 +323,22 @@ def feature_correlation(spark: SparkSession, source: str | RawSource) -> DataFra
 
 
 def feature_correlation_by_visa_category(spark: SparkSession, source: str | RawSource) -> DataFrame:
-    """Per visa category, correlation of the category's arrivals per city with each feature."""
+    """Per visa category, correlation of the category's arrivals per city with each feature.
+
+    The arrivals are scanned once: per-city totals are summed from the
+    per-category counts.  The category list comes from the (small, checked)
+    visa dimension.
+    """
     s = StarInputs(spark, source)
-    return correlations_by_category(star_city_features(s), by_city_visa(s))
+    counts = by_city_visa(s)
+    per_city = (
+        counts.where(F.col("city").isNotNull())
+        .groupBy("city", "state")
+        .agg(F.sum("arrivals").cast("long").alias("arrivals"))
+    )
+    features = city_features(per_city, s.demographics, s.airports, s.temperature)
+    categories = sorted({r[0] for r in s.visa_types.select("visa_category").distinct().collect()} | {OTHER_CATEGORY})
+    return correlations_by_category(features, counts, categories)
 
 
 def city_features_table(

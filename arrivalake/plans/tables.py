@@ -109,21 +109,39 @@ def check_state_names(raw: DataFrame, states: DataFrame) -> None:
         raise UnknownStateError(f"no state code for state name(s): {shown}")
 
 
+def port_input(raw: DataFrame) -> DataFrame:
+    return raw.select("port_code", "city", "state")
+
+
+def countries_input(raw: DataFrame) -> DataFrame:
+    return raw.select(F.col("country_code").cast("long").alias("country_code"), "country_name")
+
+
+def visa_input(raw: DataFrame) -> DataFrame:
+    return raw.select("visatype", "visa_category")
+
+
+# Each code-list dimension: its columns, its key and its name in error messages.
+DIMENSION_KEYS = {
+    "port": (port_input, ["port_code"]),
+    "countries": (countries_input, ["country_code"]),
+    "visa_types": (visa_input, ["visatype"]),
+}
+
+
 def port_rows(raw: DataFrame) -> DataFrame:
     """Port dimension: one row per port code; conflicting rows for a code fail."""
-    ports = raw.select("port_code", "city", "state")
-    return unique_dimension(ports, ["port_code"], "port")
+    return unique_dimension(port_input(raw), ["port_code"], "port")
 
 
 def countries_rows(raw: DataFrame) -> DataFrame:
     """Country dimension: one row per code; conflicting names for a code fail."""
-    countries = raw.select(F.col("country_code").cast("long").alias("country_code"), "country_name")
-    return unique_dimension(countries, ["country_code"], "countries")
+    return unique_dimension(countries_input(raw), ["country_code"], "countries")
 
 
 def visa_category_rows(raw: DataFrame) -> DataFrame:
     """Visa type to category lookup; a type with two categories fails."""
-    return unique_dimension(raw.select("visatype", "visa_category"), ["visatype"], "visa_types")
+    return unique_dimension(visa_input(raw), ["visatype"], "visa_types")
 
 
 def _lake_root(spark: SparkSession, lake_root: str | None) -> str:
