@@ -106,3 +106,22 @@ def test_resume_rebuilds_only_incomplete_tables(spark, sf001, scratch):
     assert scan_table(spark, scratch, "immigration").count() == full["immigration"]
     assert build.resume_build(spark, sf001, scratch) == full
 
+
+
+def test_quarantine_and_clean_rows_add_up_to_the_input(spark, sf001, scratch):
+    quarantined = records.immigration_quarantine(spark, sf001, scratch)
+    clean = scan_table(spark, scratch, "immigration")
+    raw = spark.read.parquet(f"{sf001}/i94_arrivals.parquet")
+    assert quarantined.count() + clean.count() == raw.count()
+    kept = spark.read.parquet(f"{scratch}/immigration_quarantine")
+    assert set(kept.columns) == set(raw.columns) | {"reason"}
+
+
+def test_command_line_build_and_quality(spark, sf001, scratch, capsys):
+    from arrivalake import cli
+
+    assert cli.main(["build", "--raw", sf001, "--lake", scratch]) == 0
+    assert cli.main(["quality", "--lake", scratch]) == 0
+    out = capsys.readouterr().out
+    assert '"immigration"' in out and "not_null" in out
+    assert cli.main(["resume", "--raw", sf001, "--lake", scratch]) == 0
