@@ -192,7 +192,7 @@ def dimension_key_report(spark: SparkSession, source: str | RawSource) -> DataFr
     return out
 
 
-# Reference SQL (DuckDB) for the profiling jobs, over the raw inputs as views.
+# Result SQL (DuckDB) for the profiling jobs, over the raw inputs as views.
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE "{f.name}" IS NULL) AS nulls, count(*) AS rows,

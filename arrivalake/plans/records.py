@@ -161,7 +161,7 @@ def immigration_quarantine(
     return scan_path(spark, quarantine_path, quarantine_schema).select("cicid", "reason")
 
 
-# Reference SQL (DuckDB) for the record jobs, over the raw inputs as views.
+# Result SQL (DuckDB) for the record jobs, over the raw inputs as views.
 
 ARRIVALS_LATEST_VERSION_SQL = """
 SELECT DISTINCT a.* FROM i94_arrivals a

@@ -252,7 +252,7 @@ def stay_length_by_visa_category(spark: SparkSession, source: str | RawSource) -
     )
 
 
-# Reference SQL (DuckDB) for the reports, over the raw inputs as views.
+# Result SQL (DuckDB) for the reports, over the raw inputs as views.
 
 ARRIVALS_BY_PORT_MONTH_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL}
 SELECT entry_port_code, entry_year, entry_month, count(*) AS arrivals

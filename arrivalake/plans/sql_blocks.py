@@ -1,4 +1,4 @@
-"""Shared building blocks of the reference SQL (DuckDB dialect).
+"""Shared building blocks of the result SQL (DuckDB dialect).
 
 Each query module states what its query returns as SQL over the raw inputs
 registered as views under their own names (``i94_arrivals``, ``port_codes``,

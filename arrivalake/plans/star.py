@@ -362,7 +362,7 @@ def arrivals_feature_regression(
     )
 
 
-# Reference SQL (DuckDB) for the star-schema jobs, over the raw inputs as views.
+# Result SQL (DuckDB) for the star-schema jobs, over the raw inputs as views.
 
 ARRIVALS_WITH_PORT_SQL = f"WITH {_sql.ARRIVALS_AT_PORT_SQL} SELECT * FROM arrivals_at_port"
 

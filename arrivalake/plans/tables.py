@@ -205,7 +205,7 @@ def countries_table(
     return scan_table(spark, root, "countries")
 
 
-# Reference SQL (DuckDB) for each table, over the raw inputs as views.
+# Result SQL (DuckDB) for each table, over the raw inputs as views.
 
 IMMIGRATION_TABLE_SQL = f"WITH {_sql.ARRIVALS_FACT_SQL} SELECT * FROM arrivals"
 TEMPERATURE_TABLE_SQL = f"WITH {_sql.US_TEMPERATURE_SQL} SELECT * FROM temperature"

@@ -64,7 +64,7 @@ def temperature_city_coverage(spark: SparkSession, source: str | RawSource) -> D
     return city_coverage(StarInputs(spark, source).raw("city_temperature"))
 
 
-# Reference SQL (DuckDB) for the temperature reports, over the raw inputs as views.
+# Result SQL (DuckDB) for the temperature reports, over the raw inputs as views.
 
 TEMPERATURE_MONTHLY_NORMALS_SQL = f"""WITH {_sql.US_TEMPERATURE_SQL}
 SELECT city, CAST(month(date) AS INTEGER) AS month, count(avg_temp) AS readings, avg(avg_temp) AS avg_temp

@@ -9,7 +9,7 @@ from arrivalake.plans import quality, tables
 from arrivalake.schemas import TEMPERATURE_RAW
 from arrivalake.schemas import DEMOGRAPHICS_HEADERS
 from arrivalake.sources.raw import RawSource, read_raw, scan_csv, sql_over_views
-from oracle import compare, duck_connection
+from sql_check import compare, duck_connection
 from sas_fixture import write_sas7bdat
 
 
