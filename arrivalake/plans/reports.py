@@ -8,7 +8,7 @@ Grouping keys with a null value form groups of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalake.functions.codes import int_code, year_month_text
@@ -252,6 +252,59 @@ def stay_length_by_visa_category(spark: SparkSession, source: str | RawSource) -
     )
 
 
+def arrivals_by_citizenship_and_residence(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Arrivals whose citizenship and residence countries differ, per country pair.
+
+    Pairs are counted on the raw codes first; only the (small) pair counts are
+    then given the two country names from the country dimension.
+    """
+    s = StarInputs(spark, source)
+    raw = s.raw("i94_arrivals").select(
+        int_code("i94cit").alias("citizenship_code"), int_code("i94res").alias("residence_code")
+    )
+    pairs = raw.where(
+        F.col("citizenship_code").isNotNull()
+        & F.col("residence_code").isNotNull()
+        & (F.col("citizenship_code") != F.col("residence_code"))
+    )
+    counts = count_by(pairs, ["citizenship_code", "residence_code"])
+    cit = s.countries.select(F.col("country_code").alias("__cit"), F.col("country_name").alias("citizenship_name"))
+    res = s.countries.select(F.col("country_code").alias("__res"), F.col("country_name").alias("residence_name"))
+    named = counts.join(cit, counts["citizenship_code"].cast("long") == cit["__cit"], "left").join(
+        res, counts["residence_code"].cast("long") == res["__res"], "left"
+    )
+    return named.select("citizenship_code", "citizenship_name", "residence_code", "residence_name", "arrivals")
+
+
+def _text_date(column: str, pattern: str, digits: int) -> Column:
+    """A text date in ``pattern`` with exactly ``digits`` digits, else null."""
+    c = F.col(column)
+    return F.when(
+        c.rlike(f"^[0-9]{{{digits}}}$"), F.try_to_timestamp(c, F.lit(pattern)).cast("date")
+    )
+
+
+def overstay_report(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Per visa type: records whose stay went past the admitted-until date.
+
+    The admitted-until date (``dtaddto``, 'mmddyyyy') is either a date, 'D/S'
+    (duration of status: no fixed limit) or unreadable.  departed_after_limit
+    counts departures after the date; open_after_limit counts records with no
+    departure whose file date is already past it.
+    """
+    raw = StarInputs(spark, source).raw("i94_arrivals")
+    limit = _text_date("dtaddto", "MMddyyyy", 8)
+    filed = _text_date("dtadfile", "yyyyMMdd", 8)
+    limit_day = F.datediff(limit, F.lit("1960-01-01").cast("date"))
+    return raw.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(limit).alias("with_limit"),
+        F.count_if(F.col("dtaddto") == F.lit("D/S")).cast("long").alias("duration_of_status"),
+        F.count_if(F.col("depdate") > limit_day).cast("long").alias("departed_after_limit"),
+        F.count_if(F.col("depdate").isNull() & (filed > limit)).cast("long").alias("open_after_limit"),
+    )
+
+
 # Result SQL (DuckDB) for the reports, over the raw inputs as views.
 
 ARRIVALS_BY_PORT_MONTH_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL}
@@ -370,3 +423,29 @@ stays AS (
 SELECT visa_category, count(stay) AS stays, avg(stay) AS mean_days, quantile_cont(stay, 0.5) AS median_days,
        max(stay) AS max_days, count(*) FILTER (WHERE negative) AS negative_stays
 FROM stays GROUP BY visa_category"""
+
+ARRIVALS_BY_CITIZENSHIP_AND_RESIDENCE_SQL = f"""WITH {_sql.COUNTRY_DIMENSION_SQL},
+pairs AS (
+  SELECT {_sql.int_code_sql('i94cit')} AS citizenship_code, {_sql.int_code_sql('i94res')} AS residence_code
+  FROM i94_arrivals),
+counts AS (
+  SELECT citizenship_code, residence_code, count(*) AS arrivals FROM pairs
+  WHERE citizenship_code IS NOT NULL AND residence_code IS NOT NULL AND citizenship_code <> residence_code
+  GROUP BY citizenship_code, residence_code)
+SELECT k.citizenship_code, c.country_name AS citizenship_name, k.residence_code, r.country_name AS residence_name,
+       k.arrivals
+FROM counts k
+LEFT JOIN countries c ON CAST(k.citizenship_code AS BIGINT) = c.country_code
+LEFT JOIN countries r ON CAST(k.residence_code AS BIGINT) = r.country_code"""
+
+OVERSTAY_REPORT_SQL = """
+WITH dated AS (
+  SELECT visatype, dtaddto, depdate,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS limit_date,
+         CASE WHEN regexp_full_match(dtadfile, '[0-9]{8}') THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) END AS filed
+  FROM i94_arrivals)
+SELECT visatype, count(*) AS records, count(limit_date) AS with_limit,
+       count(*) FILTER (WHERE dtaddto = 'D/S') AS duration_of_status,
+       count(*) FILTER (WHERE depdate > limit_date - DATE '1960-01-01') AS departed_after_limit,
+       count(*) FILTER (WHERE depdate IS NULL AND filed > limit_date) AS open_after_limit
+FROM dated GROUP BY visatype"""

@@ -125,3 +125,20 @@ def test_command_line_build_and_quality(spark, sf001, scratch, capsys):
     out = capsys.readouterr().out
     assert '"immigration"' in out and "not_null" in out
     assert cli.main(["resume", "--raw", sf001, "--lake", scratch]) == 0
+
+
+def test_overstay_rules(spark, scratch):
+    from arrivalake.plans import reports
+
+    # 20454 days after 1960-01-01 is 2016-01-01.
+    rows = [
+        {"cicid": 1.0, "visatype": "B2", "dtaddto": "01052016", "depdate": 20460.0, "dtadfile": "20160101"},
+        {"cicid": 2.0, "visatype": "B2", "dtaddto": "01052016", "depdate": 20455.0, "dtadfile": "20160101"},
+        {"cicid": 3.0, "visatype": "B2", "dtaddto": "01052016", "depdate": None, "dtadfile": "20160201"},
+        {"cicid": 4.0, "visatype": "B2", "dtaddto": "D/S", "depdate": None, "dtadfile": "20160201"},
+        {"cicid": 5.0, "visatype": "B2", "dtaddto": "0", "depdate": 30000.0, "dtadfile": "2016"},
+        {"cicid": 6.0, "visatype": None, "dtaddto": "02302016", "depdate": None, "dtadfile": None},
+    ]
+    raw_rows(spark, rows).write.parquet(f"{scratch}/i94_arrivals.parquet")
+    got = {r.visatype: tuple(r)[1:] for r in reports.overstay_report(spark, scratch).collect()}
+    assert got == {"B2": (5, 3, 1, 1, 1), None: (1, 0, 0, 0, 0)}
