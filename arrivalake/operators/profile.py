@@ -89,6 +89,23 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+# Probability grid of the approximate quartiles: the sketch is read at every
+# 1/1000, so any target rank can be looked up after the counts are known.
+_GRID_STEPS = 1000
+
+
+def _approx_quartile(values: Column, nans: Column, count: Column, p: float) -> Column:
+    """The value at rank p * count, NaN ranking above every number.
+
+    ``values`` is the sketch's grid over the non-NaN values and ``nans`` their
+    number; a target rank beyond the non-NaN values falls among the NaNs.
+    """
+    numbers = count - nans
+    target = F.lit(p) * count
+    step = F.round(F.try_divide(target, numbers) * F.lit(_GRID_STEPS)).cast("int")
+    return F.when(target > numbers, F.lit(float("nan"))).otherwise(F.element_at(values, step + 1))
+
+
 def numeric_summary(df: DataFrame, columns: list[str] | None = None, approx_accuracy: int | None = None) -> DataFrame:
     """count, mean, std, min, q25, q50, q75, max per numeric column, in one scan.
 
@@ -98,18 +115,20 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None, approx_accu
     bounded domains.  With ``approx_accuracy`` the quartiles come from
     ``percentile_approx`` instead (a rank error of about 1/accuracy, memory
     independent of the data), for columns too large to hold exactly; those
-    quartiles are values of the column.
+    quartiles are values of the column, and NaN ranks above every number.
     """
     columns = columns or numeric_columns(df)
+    grid = [i / _GRID_STEPS for i in range(_GRID_STEPS + 1)]
     aggs = []
     for i, c in enumerate(columns):
         x = df[c].cast("double")
         if approx_accuracy:
-            q = F.percentile_approx(x, list(QUARTILES), approx_accuracy)
+            q = F.percentile_approx(F.when(~F.isnan(x), x), grid, approx_accuracy)
         else:
             q = F.percentile(x, list(QUARTILES))
         aggs += [
             F.count(x).alias(f"__c{i}"),
+            F.count_if(F.isnan(x)).alias(f"__nan{i}"),
             F.avg(x).alias(f"__m{i}"),
             F.stddev_samp(x).alias(f"__s{i}"),
             F.min(x).alias(f"__lo{i}"),
@@ -119,17 +138,20 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None, approx_accu
     one = df.agg(*aggs)
     structs = []
     for i, c in enumerate(columns):
-        has = F.col(f"__c{i}") > 0
+        count = F.col(f"__c{i}")
+        has = count > 0
+        if approx_accuracy:
+            quartiles = [_approx_quartile(F.col(f"__q{i}"), F.col(f"__nan{i}"), count, p) for p in QUARTILES]
+        else:
+            quartiles = [F.col(f"__q{i}")[k] for k in range(len(QUARTILES))]
         structs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"__c{i}").cast("long").alias("count"),
+                count.cast("long").alias("count"),
                 F.when(has, F.col(f"__m{i}")).alias("mean"),
-                F.when(F.col(f"__c{i}") > 1, F.col(f"__s{i}")).alias("std"),
+                F.when(count > 1, F.col(f"__s{i}")).alias("std"),
                 F.when(has, F.col(f"__lo{i}")).alias("min"),
-                F.when(has, F.col(f"__q{i}")[0]).cast("double").alias("q25"),
-                F.when(has, F.col(f"__q{i}")[1]).cast("double").alias("q50"),
-                F.when(has, F.col(f"__q{i}")[2]).cast("double").alias("q75"),
+                *[F.when(has, q).cast("double").alias(n) for q, n in zip(quartiles, ("q25", "q50", "q75"))],
                 F.when(has, F.col(f"__hi{i}")).alias("max"),
             )
         )

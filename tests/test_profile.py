@@ -97,3 +97,20 @@ def test_approx_numeric_summary_quartiles_are_column_values(spark, sf001, raw_ar
             assert r["min"] == min(values) and r["max"] == max(values)
             for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
                 assert _rank_ok(values, q, p)
+
+
+def test_approximate_quartiles_rank_nan_above_every_number(spark):
+    nan = float("nan")
+    values = [1.0, 2.0, 3.0, nan, nan, nan, nan, nan, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    row = profile.numeric_summary(df, ["x"], approx_accuracy=1000).first()
+    ordered = [1.0, 2.0, 3.0] + [nan] * 5
+    for p, q in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+        ranks = [i + 1 for i, v in enumerate(ordered) if (v == q) or (v != v and q != q)]
+        assert any(abs(r - p * 8) <= 0.01 * 8 + 1 for r in ranks)
+    assert row["count"] == 8 and row["min"] == 1.0 and row["max"] != row["max"]
+    no_nan = profile.numeric_summary(spark.createDataFrame([(float(i),) for i in range(1, 101)], "x double"),
+                                     ["x"], approx_accuracy=1000).first()
+    assert abs(no_nan.q50 - 50) <= 2 and abs(no_nan.q25 - 25) <= 2 and abs(no_nan.q75 - 75) <= 2
+    only_nan = profile.numeric_summary(spark.createDataFrame([(nan,), (nan,)], "x double"), ["x"], 1000).first()
+    assert only_nan.q50 != only_nan.q50
