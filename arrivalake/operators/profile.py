@@ -90,8 +90,9 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 # Probability grid of the approximate quartiles: the sketch is read at every
-# 1/1000, so any target rank can be looked up after the counts are known.
-_GRID_STEPS = 1000
+# 1/100, so any target rank can be looked up once the counts are known.  The
+# grid adds at most half a step (0.5% of the rows) to the sketch's rank error.
+_GRID_STEPS = 100
 
 
 def _approx_quartile(values: Column, nans: Column, count: Column, p: float) -> Column:
