@@ -85,11 +85,18 @@ def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...] | list[
     write_table(df, path, mode=mode, partition_by=tuple(columns))
 
 
-def write_lake_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as lake table ``name`` in its declared form; returns its path."""
+def write_lake_table(
+    df: DataFrame, root: str, name: str, mode: str = "errorifexists", rebalance: bool = False
+) -> str:
+    """Write ``df`` as lake table ``name`` in its declared form; returns its path.
+
+    ``rebalance`` evens out file sizes per partition value (one extra shuffle);
+    without it each task writes one file per partition value it holds, which
+    suits arrival files that arrive roughly in date order.
+    """
     table = LAKE_TABLES[name]
     path = table_path(root, name)
-    write_table(conform(df, table.schema), path, mode=mode, partition_by=table.partition_by)
+    write_table(conform(df, table.schema), path, mode=mode, partition_by=table.partition_by, rebalance=rebalance)
     return path
 
 

@@ -166,3 +166,13 @@ def test_empty_partitioned_table_reads_back_empty(spark, scratch):
     assert back.count() == 0
     assert back.schema == schemas.IMMIGRATION
 
+
+
+def test_rebalanced_write_keeps_rows_and_groups_files_per_month(spark, scratch):
+    rows = [{"cicid": float(i), "i94yr": 2016.0, "i94mon": float(1 + i % 3), "i94port": "A"} for i in range(300)]
+    df = tables.immigration_rows(arrivals(spark, rows)).repartition(6)
+    write_lake_table(df, scratch, "immigration", rebalance=True)
+    back = scan_table(spark, scratch, "immigration")
+    assert back.count() == 300
+    files = spark.read.parquet(f"{scratch}/immigration").inputFiles()
+    assert len(files) <= 6
