@@ -11,6 +11,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrivalake.operators.dimensions import broadcast_if_small
+
 # The 50 states, the District of Columbia and the territories American Samoa,
 # Guam, Northern Mariana Islands, Palau, Puerto Rico and the Virgin Islands,
 # each with its USPS two-letter code (57 entries, alphabetical by name).
@@ -109,11 +111,12 @@ def abbreviate_with_table(
 ) -> DataFrame:
     """Replace ``column`` (a state name) by its code from a states table.
 
-    ``states`` has ``state_name`` and ``state_code``; it is one row per state, a
-    bounded list, so it is broadcast.  The replaced column keeps its position.
+    ``states`` has ``state_name`` and ``state_code``; it is one row per state,
+    so after its size is measured it is broadcast.  The replaced column keeps
+    its position.
     With ``strict`` an unmatched or null name fails the job.
     """
-    lookup = F.broadcast(
+    lookup = broadcast_if_small(
         states.select(
             F.col("state_name").alias("__state_name"), F.col("state_code").alias("__state_code")
         ).dropDuplicates(["__state_name"])

@@ -59,6 +59,7 @@ def upsert_latest(
     batch = incoming.withColumn(BUCKET_COLUMN, bucket)
     schema = T.StructType(incoming.schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType(), True)])
     if path_has_table(spark, path):
+        # At most ``buckets`` values, so broadcasting the list is bounded.
         touched = batch.select(BUCKET_COLUMN).distinct()
         current = scan_path(spark, path, schema).join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
         merged = latest_versions(current.unionByName(batch), key, version)
