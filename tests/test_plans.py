@@ -78,3 +78,24 @@ def test_joins_keep_every_arrival_and_counts_add_up(spark, sf001):
     assert total == n
     assert reports.arrivals_by_state_visa(spark, sf001).agg(F.sum("arrivals")).first()[0] == n
     assert immigration_rows(s.raw("i94_arrivals")).count() == n
+
+
+def _rows(df) -> Counter:
+    """Rows as a multiset, doubles to 10 significant digits (summation order varies)."""
+    return Counter(
+        tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in r) for r in df.collect()
+    )
+
+
+def test_analytics_over_the_built_lake_equal_those_over_raw_inputs(spark, sf001, scratch):
+    from arrivalake.plans.inputs import LakeTables
+
+    build.build_lake(spark, sf001, scratch)
+    lake = LakeTables(scratch, sf001)
+    for job in (star.top_cities_by_visa, star.arrivals_vs_demographics, star.feature_correlation,
+                reports.city_monthly_trend, reports.arrivals_by_origin_country, reports.visa_mix_by_city):
+        from_raw = _rows(job(spark, sf001))
+        from_lake = _rows(job(spark, lake))
+        assert from_lake == from_raw, job.__name__
+    plan = formatted(StarInputs(spark, lake).arrivals.where("entry_year = 2016 AND entry_month = 4"))
+    assert "PartitionFilters: [" in plan
