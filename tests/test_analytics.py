@@ -84,3 +84,14 @@ def test_per_city_features_need_exactly_one_profile(spark):
     )
     out = {r.city: (r.demographics_rows, r.median_age) for r in star.vs_demographics(per_city, demo).collect()}
     assert out == {"A": (1, 30.0), "B": (2, None), "C": (0, None)}
+
+
+def test_regression_job_matches_numpy_on_the_city_table(spark, sf001):
+    fit = {r.term: (r.coefficient, r.cities) for r in star.arrivals_feature_regression(spark, sf001).collect()}
+    features = star.city_features_table(spark, sf001).toPandas()
+    used = features.dropna(subset=["arrivals", *star.REGRESSION_FEATURES])
+    design = np.column_stack([np.ones(len(used)), used[list(star.REGRESSION_FEATURES)].to_numpy(dtype=float)])
+    expected, *_ = np.linalg.lstsq(design, used["arrivals"].to_numpy(dtype=float), rcond=None)
+    assert {c for _, c in fit.values()} == {len(used)}
+    got = [fit["intercept"][0], *[fit[t][0] for t in star.REGRESSION_FEATURES]]
+    assert got == pytest.approx(list(expected), rel=1e-6, abs=1e-6)
