@@ -87,15 +87,20 @@ def arrivals_latest_version(spark: SparkSession, source: str | RawSource, table:
 def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfile") -> DataFrame:
     """Keys occurring in two or more rows: rows, versions and exact repeats.
 
-    Whole rows are first collapsed to (row, copies), so exact repeats shrink
-    before the per-key aggregation; versions count distinct version values
-    with null as a value.
+    Three partially aggregated steps, each shrinking the data before its
+    shuffle: whole rows to (row, copies), then to (key, version) with the rows
+    and distinct rows of each version (a null version is a group of its own),
+    then to the key.  A key holding a large share of all rows is reduced on
+    every executor first.
     """
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    per_key = copies.groupBy(key).agg(
-        F.sum("__copies").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("__distinct_rows"),
-        (F.count_distinct(version) + F.max(F.col(version).isNull().cast("int"))).cast("long").alias("versions"),
+    per_version = copies.groupBy(key, version).agg(
+        F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
+    )
+    per_key = per_version.groupBy(key).agg(
+        F.sum("__rows").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("__distinct").alias("__distinct_rows"),
     )
     return per_key.where(F.col("rows") >= 2).select(
         key, "rows", "versions", (F.col("rows") - F.col("__distinct_rows")).alias("exact_repeats")
