@@ -95,3 +95,36 @@ def test_regression_job_matches_numpy_on_the_city_table(spark, sf001):
     assert {c for _, c in fit.values()} == {len(used)}
     got = [fit["intercept"][0], *[fit[t][0] for t in star.REGRESSION_FEATURES]]
     assert got == pytest.approx(list(expected), rel=1e-6, abs=1e-6)
+
+
+def _raw_folder(spark, folder, arrivals_rows, ports):
+    from arrivalake import schemas
+
+    names = [f.name for f in schemas.ARRIVALS_RAW.fields]
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in arrivals_rows], schemas.ARRIVALS_RAW).write.parquet(
+        f"{folder}/i94_arrivals.parquet"
+    )
+    spark.createDataFrame(ports, schemas.PORTS_RAW).write.parquet(f"{folder}/port_codes.parquet")
+    spark.createDataFrame([("B2", "business")], schemas.VISA_TYPES_RAW).write.parquet(f"{folder}/visa_types.parquet")
+    spark.createDataFrame([(100, "A")], schemas.COUNTRIES_RAW).write.parquet(f"{folder}/country_codes.parquet")
+
+
+def test_month_over_month_trend_crosses_years_and_gaps(spark, scratch):
+    from arrivalake.plans import reports
+
+    def rec(i, year, month, port="AAA"):
+        return {"cicid": float(i), "i94yr": float(year), "i94mon": float(month), "i94port": port, "visatype": "B2"}
+
+    rows = [rec(1, 2015, 12), rec(2, 2015, 12), rec(3, 2016, 1), rec(4, 2016, 3), rec(5, 2016, 3),
+            rec(6, 2016, 3, "ZZZ"), rec(7, 2016, 4, "BBB")]
+    _raw_folder(spark, scratch, rows, [("AAA", "Austin", "TX"), ("BBB", "Austin", None)])
+    got = {(r.city, r.state, r.entry_year, r.entry_month): (r.arrivals, r.prev_arrivals, r.change)
+           for r in reports.city_monthly_trend(spark, scratch).collect()}
+    assert got == {
+        ("Austin", "TX", 2015, 12): (2, 0, 2),
+        ("Austin", "TX", 2016, 1): (1, 2, -1),
+        ("Austin", "TX", 2016, 3): (2, 0, 2),
+        ("Austin", None, 2016, 4): (1, 0, 1),
+    }
+    shares = {(r.city, r.state, r.visa_category): r.share for r in reports.visa_mix_by_city(spark, scratch).collect()}
+    assert shares == {("Austin", "TX", "business"): 1.0, ("Austin", None, "business"): 1.0}
