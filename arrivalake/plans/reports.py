@@ -305,6 +305,50 @@ def overstay_report(spark: SparkSession, source: str | RawSource) -> DataFrame:
     )
 
 
+def arrivals_by_airline_port(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Arrivals per airline, entry port and entry month (a null airline is a group).
+
+    Shows which carriers feed which ports; the hot port's rows are combined on
+    each executor before the shuffle.
+    """
+    raw = StarInputs(spark, source).raw("i94_arrivals")
+    keyed = raw.select(
+        F.col("airline"),
+        F.col("i94port").alias("entry_port_code"),
+        int_code("i94yr").alias("entry_year"),
+        int_code("i94mon").alias("entry_month"),
+    )
+    return count_by(keyed, ["airline", "entry_port_code", "entry_year", "entry_month"])
+
+
+# Age bands of the age mix: lower bound (inclusive) and name, in order.
+AGE_BANDS = ((0, "under_18"), (18, "18_34"), (35, "35_64"), (65, "65_plus"))
+
+
+def age_band(age: Column) -> Column:
+    """Band name of an age in years; null or negative ages have no band."""
+    bands = sorted(AGE_BANDS, reverse=True)
+    low, name = bands[0]
+    band = F.when(age >= F.lit(low), F.lit(name))
+    for low, name in bands[1:]:
+        band = band.when(age >= F.lit(low), F.lit(name))
+    return band
+
+
+def age_band_mix_by_city(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Arrivals per port city and age band, with the band's share of the city.
+
+    Ages are taken as given; a null or negative age falls in band 'unknown'.
+    """
+    s = StarInputs(spark, source)
+    arrivals = with_port(s.arrivals, s.ports).where(F.col("city").isNotNull())
+    banded = arrivals.select(
+        "city", "state", F.coalesce(age_band(F.col("age")), F.lit("unknown")).alias("age_band")
+    )
+    counts = count_by(banded, ["city", "state", "age_band"])
+    return share_of_group(counts, ["city", "state"], "arrivals")
+
+
 # Result SQL (DuckDB) for the reports, over the raw inputs as views.
 
 ARRIVALS_BY_PORT_MONTH_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL}
@@ -449,3 +493,17 @@ SELECT visatype, count(*) AS records, count(limit_date) AS with_limit,
        count(*) FILTER (WHERE depdate > limit_date - DATE '1960-01-01') AS departed_after_limit,
        count(*) FILTER (WHERE depdate IS NULL AND filed > limit_date) AS open_after_limit
 FROM dated GROUP BY visatype"""
+
+ARRIVALS_BY_AIRLINE_PORT_SQL = f"""
+SELECT airline, i94port AS entry_port_code, {_sql.int_code_sql('i94yr')} AS entry_year,
+       {_sql.int_code_sql('i94mon')} AS entry_month, count(*) AS arrivals
+FROM i94_arrivals GROUP BY ALL"""
+
+AGE_BAND_MIX_BY_CITY_SQL = f"""WITH {_sql.ARRIVALS_AT_PORT_SQL},
+banded AS (
+  SELECT city, state,
+         CASE WHEN age >= 65 THEN '65_plus' WHEN age >= 35 THEN '35_64' WHEN age >= 18 THEN '18_34'
+              WHEN age >= 0 THEN 'under_18' ELSE 'unknown' END AS age_band
+  FROM arrivals_at_port WHERE city IS NOT NULL),
+counts AS (SELECT city, state, age_band, count(*) AS arrivals FROM banded GROUP BY city, state, age_band)
+SELECT *, CAST(arrivals AS DOUBLE) / sum(arrivals) OVER (PARTITION BY city, state) AS share FROM counts"""
