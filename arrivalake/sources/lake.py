@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrivalake import schemas
@@ -143,3 +144,47 @@ def path_has_table(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+KEY_BUCKET = "key_bucket"
+
+
+def upsert_rows(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    buckets: int = 16,
+) -> None:
+    """Replace, by key, the rows of the table at ``path`` with ``updates``.
+
+    The table is partitioned by a hash bucket of the key (``key_bucket``).
+    Only buckets the updates touch are read; their rows whose key is updated
+    are dropped (null keys match null keys), the updates are added, the result
+    is cut from its lineage with a reliable checkpoint, and the buckets are
+    swapped in by dynamic partition overwrite.  Applying the same updates again
+    leaves the same content, so a replayed micro-batch is harmless.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    batch = updates.withColumn(KEY_BUCKET, bucket)
+    if path_has_table(spark, path):
+        schema = T.StructType(updates.schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType(), True)])
+        # At most ``buckets`` values, so broadcasting the list is bounded.
+        touched = batch.select(KEY_BUCKET).distinct()
+        current = scan_path(spark, path, schema).join(F.broadcast(touched), KEY_BUCKET, "left_semi")
+        replaced = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = current[k].eqNullSafe(replaced[f"__{k}"])
+            cond = c if cond is None else cond & c
+        kept = current.join(replaced, cond, "left_anti")
+        merged = kept.unionByName(batch).checkpoint(eager=True)
+    else:
+        merged = batch
+    refresh_partitions(merged, path, [KEY_BUCKET])
+
+
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``upsert_rows``, without its bucket column."""
+    full = T.StructType(schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType(), True)])
+    return scan_path(spark, path, full).drop(KEY_BUCKET)

@@ -11,10 +11,10 @@ repeating rows.
   files and a replayed batch is not written twice.
 * ``start_port_month_counts`` keeps running counts per entry port and month in
   Spark's state store (no watermark: late rows are never dropped; the state
-  holds one row per port and month).  Each micro-batch's changed counts are
-  written to its own ``batch_id`` partition of the result table, replacing it
-  if the batch is replayed; the current count of a group is the one from its
-  latest batch.
+  holds one row per port and month).  Each micro-batch's changed counts
+  replace those groups' rows in the result table (a keyed upsert into a small
+  bucketed table), so the table always holds one current row per group and a
+  replayed batch leaves the same content.
 * ``start_quality_monitor`` counts rows, missing and unknown ports and missing
   gender per file date in each micro-batch and writes them to the batch's own
   partition; the totals per file date are the sums over batches.
@@ -22,16 +22,26 @@ repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from arrivalake.operators.dimensions import broadcast_if_small
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW, IMMIGRATION
-from arrivalake.sources.lake import conform, scan_path
+from arrivalake.sources.lake import conform, read_upserted, scan_path, upsert_rows
 
 BATCH_COLUMN = "batch_id"
+PORT_MONTH_KEYS = ["entry_port_code", "entry_year", "entry_month"]
+PORT_MONTH_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_port_code", T.StringType(), True),
+        T.StructField("entry_year", T.IntegerType(), True),
+        T.StructField("entry_month", T.IntegerType(), True),
+        T.StructField("arrivals", T.LongType(), True),
+    ]
+)
 
 
 def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,26 +122,17 @@ def start_port_month_counts(
 ) -> StreamingQuery:
     """Keep running counts per entry port and month as arrival files land."""
     counts = port_month_counts(immigration_rows(arrival_stream(spark, landing, max_files_per_trigger)))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(result))
-    )
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        upsert_rows(spark, changed, result, PORT_MONTH_KEYS)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
 
 
 def read_port_month_counts(spark: SparkSession, result: str) -> DataFrame:
-    """Current count per (port, year, month): the value from its latest batch."""
-    updates = spark.read.schema(
-        "entry_port_code string, entry_year int, entry_month int, arrivals bigint, batch_id bigint"
-    ).parquet(result)
-    keys = ["entry_port_code", "entry_year", "entry_month"]
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        updates.withColumn("__n", F.row_number().over(latest))
-        .where(F.col("__n") == 1)
-        .select(*keys, "arrivals")
-    )
+    """Current count per (entry_port_code, entry_year, entry_month)."""
+    return read_upserted(spark, result, PORT_MONTH_SCHEMA)
 
 
 def file_date_quality(raw: DataFrame, port_codes: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,16 @@ def test_overstay_rules(spark, scratch):
     raw_rows(spark, rows).write.parquet(f"{scratch}/i94_arrivals.parquet")
     got = {r.visatype: tuple(r)[1:] for r in reports.overstay_report(spark, scratch).collect()}
     assert got == {"B2": (5, 3, 1, 1, 1), None: (1, 0, 0, 0, 0)}
+
+
+def test_keyed_upsert_replaces_rows_and_tolerates_replays(spark, scratch):
+    from arrivalake.sources.lake import read_upserted, upsert_rows
+
+    schema = "port string, month int, n bigint"
+    path = f"{scratch}/counts"
+    upsert_rows(spark, spark.createDataFrame([("A", 1, 1), (None, 1, 2), ("A", None, 3)], schema), path, ["port", "month"])
+    second = spark.createDataFrame([("A", 1, 5), (None, 1, 7)], schema)
+    upsert_rows(spark, second, path, ["port", "month"])
+    upsert_rows(spark, second, path, ["port", "month"])
+    got = Counter(tuple(r) for r in read_upserted(spark, path, spark.createDataFrame([], schema).schema).collect())
+    assert got == Counter([("A", 1, 5), (None, 1, 7), ("A", None, 3)])
