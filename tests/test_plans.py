@@ -99,3 +99,18 @@ def test_analytics_over_the_built_lake_equal_those_over_raw_inputs(spark, sf001,
         assert from_lake == from_raw, job.__name__
     plan = formatted(StarInputs(spark, lake).arrivals.where("entry_year = 2016 AND entry_month = 4"))
     assert "PartitionFilters: [" in plan
+
+
+@pytest.fixture(scope="module")
+def sf0001():
+    from conftest import data_root
+
+    return f"{data_root()}/sf0.001"
+
+
+def test_every_job_stays_in_the_jvm(spark, sf0001):
+    from test_result_sql import CASES
+
+    for name, (job, _sql) in sorted(CASES.items()):
+        text = formatted(job(spark, sf0001))
+        assert not any(node in text for node in PYTHON_NODES), name
