@@ -1,16 +1,23 @@
 """Decode SAS7BDAT arrival files in parallel.
 
 Spark has no built-in SAS reader, so the files are listed with Spark's
-``binaryFile`` source (paths only; file contents are not loaded into rows) and
-spread one file per task.  Each task opens its file through Arrow's file
-system layer (local, HDFS or object store) and decodes it in chunks with
-``pandas.read_sas`` inside ``mapInPandas``; rows leave as Arrow batches with
-the declared schema.  A SAS file cannot be split, so parallelism is the number
-of files; memory per task is bounded by the chunk size, not the file size.
+``binaryFile`` source (paths only; file contents are not loaded into rows).
+A first pass reads each file's header and cuts the file into runs of data
+pages (about ``split_bytes`` each); the runs are spread over tasks, and each
+task reads its run with one ranged read and decodes it in chunks with
+``pandas.read_sas`` inside ``mapInPandas``, fed the file's header and metadata
+pages followed by the run's data pages.  A file holding a large share of
+all rows is therefore decoded by many tasks.  Compressed files, and files
+whose rows start on a mixed metadata-and-data page, are decoded whole by one
+task.  Files are opened through Arrow's file system layer (local, HDFS or
+object store); a task holds at most one run (``split_bytes``) and one decoded
+chunk (``chunk_rows``) in memory.
 """
 
 from __future__ import annotations
 
+import io
+import struct
 import sys
 from collections.abc import Iterator
 
@@ -22,6 +29,16 @@ from pyspark.sql import types as T
 from arrivalake.schemas import ARRIVALS_RAW
 
 DEFAULT_CHUNK_ROWS = 100_000
+# Target size of one decoding task's run of data pages.
+DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
+# Page type of a page holding only rows.
+DATA_PAGE = 0x0100
+# Page type of an unused page, and the bits of the page-type field.
+FREE_PAGE = 0x0400
+PAGE_TYPE_MASK = 0xF000 | 0x0F00
+SPLIT_SCHEMA = (
+    "path string, header long, page long, first long, start long, stop long, bit_offset long, order string"
+)
 
 # The decoder is the only Python code that runs in executors; shipping this
 # module's functions with the task means executors need pandas and pyarrow
@@ -57,14 +74,83 @@ def _conform(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(out, index=chunk.index)
 
 
-def decode_files(paths: Iterator[pd.DataFrame], schema: T.StructType, encoding: str, chunk_rows: int):
-    """mapInPandas body: decode each listed file, chunk by chunk."""
+def plan_splits(paths: Iterator[pd.DataFrame], split_bytes: int):
+    """mapInPandas body: cut each file into runs of data pages.
+
+    A run row is (path, header bytes, page bytes, first data page, start page,
+    stop page, page-bit offset, byte order); start -1 means the file is
+    decoded whole.  Only the header and metadata pages are read here.
+    """
     for batch in paths:
+        rows = []
         for path in batch["path"]:
             with _open(path) as handle:
-                reader = pd.read_sas(handle, format="sas7bdat", encoding=encoding, chunksize=chunk_rows)
-                for chunk in reader:
-                    yield _conform(chunk, schema)
+                size = handle.size()
+                reader = pd.read_sas(handle, format="sas7bdat", iterator=True)
+                header = int(reader.header_length)
+                page = int(getattr(reader, "_page_length", 0) or 0)
+                page_type = getattr(reader, "_current_page_type", None)
+                position = int(reader._path_or_buf.tell()) if page else 0
+                compressed = bool(reader.compression)
+                bit_offset = 32 if reader.U64 else 16
+                order = reader.byte_order
+                reader.close()
+            if not page or compressed or page_type != DATA_PAGE or split_bytes <= 0:
+                rows.append((path, header, page, -1, -1, -1, bit_offset, order))
+                continue
+            first = (position - header) // page - 1
+            total = (size - header) // page
+            per_task = max(1, split_bytes // page)
+            rows += [
+                (path, header, page, first, a, min(a + per_task, total), bit_offset, order)
+                for a in range(first, total, per_task)
+            ]
+        yield pd.DataFrame(rows, columns=["path", "header", "page", "first", "start", "stop", "bit_offset", "order"])
+
+
+def _data_pages(run: bytes, page: int, bit_offset: int, order: str) -> tuple[bytes, int]:
+    """The run's data pages and their row count; pages of free space are skipped."""
+    fmt = order + "H"
+    kept, rows = [], 0
+    for i in range(0, len(run) - page + 1, page):
+        block = run[i : i + page]
+        page_type = struct.unpack_from(fmt, block, bit_offset)[0] & PAGE_TYPE_MASK
+        if page_type == DATA_PAGE:
+            kept.append(block)
+            rows += struct.unpack_from(fmt, block, bit_offset + 2)[0]
+        elif page_type != FREE_PAGE:
+            raise ValueError("metadata pages between data pages; decode this file whole (split_bytes=0)")
+    return b"".join(kept), rows
+
+
+def decode_splits(splits: Iterator[pd.DataFrame], schema: T.StructType, encoding: str, chunk_rows: int):
+    """mapInPandas body: decode each run of pages (or whole file), chunk by chunk.
+
+    A run is read with one ranged read (at most ``split_bytes``); the decoder
+    sees the file's header and metadata pages followed by the run's data pages
+    and is asked for exactly the run's rows.
+    """
+    for batch in splits:
+        for r in batch.itertuples(index=False):
+            with _open(r.path) as handle:
+                if r.start < 0:
+                    reader = pd.read_sas(handle, format="sas7bdat", encoding=encoding, chunksize=chunk_rows)
+                    for chunk in reader:
+                        yield _conform(chunk, schema)
+                    continue
+                handle.seek(0)
+                prefix = handle.read(r.header + r.first * r.page)
+                handle.seek(r.header + r.start * r.page)
+                run = handle.read((r.stop - r.start) * r.page)
+            pages, left = _data_pages(run, r.page, r.bit_offset, r.order)
+            reader = pd.read_sas(io.BytesIO(prefix + pages), format="sas7bdat", encoding=encoding, iterator=True)
+            while left > 0:
+                chunk = reader.read(nrows=min(chunk_rows, left))
+                if len(chunk) == 0:
+                    break
+                left -= len(chunk)
+                yield _conform(chunk, schema)
+            reader.close()
 
 
 def list_sas_files(spark: SparkSession, location: str) -> DataFrame:
@@ -84,17 +170,22 @@ def ingest_sas(
     schema: T.StructType = ARRIVALS_RAW,
     encoding: str = "utf-8",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    split_bytes: int = DEFAULT_SPLIT_BYTES,
 ) -> DataFrame:
     """Rows of every SAS7BDAT file under ``location`` with the declared ``schema``.
 
     Columns are matched by name; a declared column missing from a file is
-    null, and blank strings and missing numbers are null.
+    null, and blank strings and missing numbers are null.  Large uncompressed
+    files are decoded in runs of about ``split_bytes`` by separate tasks.
     """
     files = list_sas_files(spark, location)
     n_files = files.count()
-    spread = files.repartition(max(n_files, 1))
-    return spread.mapInPandas(
-        lambda it: decode_files(it, schema, encoding, chunk_rows), schema=schema
+    splits = files.repartition(max(n_files, 1)).mapInPandas(
+        lambda it: plan_splits(it, split_bytes), schema=SPLIT_SCHEMA
+    )
+    n_splits = splits.count()
+    return splits.repartition(max(n_splits, 1)).mapInPandas(
+        lambda it: decode_splits(it, schema, encoding, chunk_rows), schema=schema
     )
 
 
