@@ -124,7 +124,13 @@ def start_port_month_counts(
     counts = port_month_counts(immigration_rows(arrival_stream(spark, landing, max_files_per_trigger)))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        upsert_rows(spark, changed, result, PORT_MONTH_KEYS)
+        # The upsert reads the batch more than once; keeping the (small) set
+        # of changed groups avoids re-running the stateful aggregation.
+        changed.persist()
+        try:
+            upsert_rows(spark, changed, result, PORT_MONTH_KEYS)
+        finally:
+            changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
