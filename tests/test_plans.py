@@ -114,3 +114,19 @@ def test_every_job_stays_in_the_jvm(spark, sf0001):
     for name, (job, _sql) in sorted(CASES.items()):
         text = formatted(job(spark, sf0001))
         assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_table_transforms_shuffle_at_most_once(spark, sf001):
+    from arrivalake.plans import tables
+
+    s = StarInputs(spark, sf001)
+
+    def exchanges(df):
+        text = formatted(df).split("\n\n")[0]
+        return text.count("Exchange")
+
+    assert exchanges(tables.immigration_rows(s.raw("i94_arrivals"))) == 0
+    assert exchanges(tables.temperature_rows(s.raw("city_temperature"))) == 0
+    assert exchanges(tables.airport_rows(s.raw("airport_codes"))) == 1
+    fact_plan = formatted(tables.immigration_rows(s.raw("i94_arrivals")))
+    assert "ReadSchema: struct<cicid:double,i94yr:double,i94mon:double,i94res:double,i94port:string," in fact_plan
