@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrivalake.functions.codes import int_code, year_month_text
+from arrivalake.operators.dimensions import broadcast_if_small
 from arrivalake.operators.ranking import keep_group_max, share_of_group, top_k_by_rank
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
@@ -349,6 +350,35 @@ def age_band_mix_by_city(spark: SparkSession, source: str | RawSource) -> DataFr
     return share_of_group(counts, ["city", "state"], "arrivals")
 
 
+def arrivals_by_address_state(spark: SparkSession, source: str | RawSource) -> DataFrame:
+    """Arrivals per address code (``i94addr``) and port state, flagging unknown codes.
+
+    address_code is the code exactly as recorded; known_state tells whether it
+    is a US state, district or territory code of the states list (null codes
+    are not known).  Codes are counted first; only the counts meet the small,
+    measured lists of states and ports.
+    """
+    s = StarInputs(spark, source)
+    raw = s.raw("i94_arrivals").select(F.col("i94addr").alias("address_code"), F.col("i94port"))
+    counts = count_by(raw, ["address_code", "i94port"])
+    ports = s.ports.select(F.col("port_code").alias("__port"), F.col("state").alias("port_state"))
+    states = broadcast_if_small(
+        s.raw("us_states").select(F.col("state_code").alias("__code")).distinct().withColumn("__known", F.lit(True))
+    )
+    joined = counts.join(ports, counts["i94port"] == ports["__port"], "left").join(
+        states, counts["address_code"] == states["__code"], "left"
+    )
+    flagged = joined.select(
+        "address_code",
+        F.coalesce(F.col("__known"), F.lit(False)).alias("known_state"),
+        "port_state",
+        "arrivals",
+    )
+    return flagged.groupBy("address_code", "known_state", "port_state").agg(
+        F.sum("arrivals").cast("long").alias("arrivals")
+    )
+
+
 # Result SQL (DuckDB) for the reports, over the raw inputs as views.
 
 ARRIVALS_BY_PORT_MONTH_SQL = f"""WITH {_sql.ARRIVALS_FACT_SQL}
@@ -507,3 +537,10 @@ banded AS (
   FROM arrivals_at_port WHERE city IS NOT NULL),
 counts AS (SELECT city, state, age_band, count(*) AS arrivals FROM banded GROUP BY city, state, age_band)
 SELECT *, CAST(arrivals AS DOUBLE) / sum(arrivals) OVER (PARTITION BY city, state) AS share FROM counts"""
+
+ARRIVALS_BY_ADDRESS_STATE_SQL = f"""WITH {_sql.PORT_DIMENSION_SQL}
+SELECT r.i94addr AS address_code,
+       coalesce(r.i94addr IN (SELECT state_code FROM us_states WHERE state_code IS NOT NULL), false) AS known_state,
+       p.state AS port_state, count(*) AS arrivals
+FROM i94_arrivals r LEFT JOIN port p ON r.i94port = p.port_code
+GROUP BY ALL"""
