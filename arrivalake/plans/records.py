@@ -16,10 +16,9 @@ from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW
 from arrivalake.session import scratch_path
-from arrivalake.sources.lake import path_has_table, refresh_partitions, scan_path, write_lake_table, write_table
+from arrivalake.sources.lake import merge_into_buckets, read_upserted, scan_path, write_lake_table, write_table
 from arrivalake.sources.raw import RawSource
 
-BUCKET_COLUMN = "key_bucket"
 # Buckets of the current-records table; an upsert rewrites only the buckets
 # its batch touches.
 CURRENT_BUCKETS = 64
@@ -49,32 +48,22 @@ def upsert_latest(
 ) -> None:
     """Merge ``incoming`` into the current-records table at ``path``.
 
-    The table is partitioned by a hash bucket of the key.  Only the buckets
-    the batch touches are read, merged with the batch (latest version wins),
-    cut from their lineage with a reliable checkpoint, and swapped in by
-    dynamic partition overwrite; other buckets are not touched.  Merging the
-    same batch again leaves the same content.
+    The table is partitioned by a hash bucket of the key; only the buckets the
+    batch touches are read, merged with the batch (latest version wins) and
+    swapped in, other buckets are not touched.  Merging the same batch again
+    leaves the same content.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    batch = incoming.withColumn(BUCKET_COLUMN, bucket)
-    schema = T.StructType(incoming.schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType(), True)])
-    if path_has_table(spark, path):
-        # At most ``buckets`` values, so broadcasting the list is bounded.
-        touched = batch.select(BUCKET_COLUMN).distinct()
-        current = scan_path(spark, path, schema).join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        merged = latest_versions(current.unionByName(batch), key, version)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = latest_versions(batch, key, version)
-    # Rebalancing on the bucket keeps each bucket's rows in few files (adaptive
-    # execution splits a large bucket and packs small ones).
-    refresh_partitions(merged.hint("rebalance", BUCKET_COLUMN), path, [BUCKET_COLUMN])
+
+    def latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.unionByName(batch)
+        return latest_versions(rows, key, version)
+
+    merge_into_buckets(spark, incoming, path, [key], latest, buckets)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType = ARRIVALS_RAW) -> DataFrame:
     """The current-records table without its bucket column."""
-    full = T.StructType(schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType(), True)])
-    return scan_path(spark, path, full).drop(BUCKET_COLUMN)
+    return read_upserted(spark, path, schema)
 
 
 def arrivals_latest_version(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:

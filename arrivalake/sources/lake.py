@@ -149,21 +149,23 @@ def path_has_table(spark: SparkSession, path: str) -> bool:
 KEY_BUCKET = "key_bucket"
 
 
-def upsert_rows(
+def merge_into_buckets(
     spark: SparkSession,
     updates: DataFrame,
     path: str,
     keys: list[str],
+    merge,
     buckets: int = 16,
 ) -> None:
-    """Replace, by key, the rows of the table at ``path`` with ``updates``.
+    """Merge ``updates`` into the key-bucketed table at ``path``.
 
     The table is partitioned by a hash bucket of the key (``key_bucket``).
-    Only buckets the updates touch are read; their rows whose key is updated
-    are dropped (null keys match null keys), the updates are added, the result
-    is cut from its lineage with a reliable checkpoint, and the buckets are
-    swapped in by dynamic partition overwrite.  Applying the same updates again
-    leaves the same content, so a replayed micro-batch is harmless.
+    Only the buckets the updates touch are read; ``merge(current, updates)``
+    combines their rows (``current`` is None for a new table), the result is
+    cut from its lineage with a reliable checkpoint (it is about to replace
+    what it was read from), and the buckets are swapped in by dynamic
+    partition overwrite, rebalanced so a large bucket is split over several
+    files and small ones are packed.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     batch = updates.withColumn(KEY_BUCKET, bucket)
@@ -172,16 +174,37 @@ def upsert_rows(
         # At most ``buckets`` values, so broadcasting the list is bounded.
         touched = batch.select(KEY_BUCKET).distinct()
         current = scan_path(spark, path, schema).join(F.broadcast(touched), KEY_BUCKET, "left_semi")
+        merged = merge(current, batch).checkpoint(eager=True)
+    else:
+        merged = merge(None, batch)
+    refresh_partitions(merged.hint("rebalance", KEY_BUCKET), path, [KEY_BUCKET])
+
+
+def upsert_rows(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    buckets: int = 16,
+) -> None:
+    """Replace, by key, the rows of the table at ``path`` with ``updates``.
+
+    Rows of touched buckets whose key is updated are dropped (null keys match
+    null keys) and the updates are added.  Applying the same updates again
+    leaves the same content, so a replayed micro-batch is harmless.
+    """
+
+    def replace(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
         replaced = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
         cond = None
         for k in keys:
             c = current[k].eqNullSafe(replaced[f"__{k}"])
             cond = c if cond is None else cond & c
-        kept = current.join(replaced, cond, "left_anti")
-        merged = kept.unionByName(batch).checkpoint(eager=True)
-    else:
-        merged = batch
-    refresh_partitions(merged, path, [KEY_BUCKET])
+        return current.join(replaced, cond, "left_anti").unionByName(batch)
+
+    merge_into_buckets(spark, updates, path, keys, replace, buckets)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
