@@ -157,3 +157,19 @@ def test_keyed_upsert_replaces_rows_and_tolerates_replays(spark, scratch):
     upsert_rows(spark, second, path, ["port", "month"])
     got = Counter(tuple(r) for r in read_upserted(spark, path, spark.createDataFrame([], schema).schema).collect())
     assert got == Counter([("A", 1, 5), (None, 1, 7), ("A", None, 3)])
+
+
+def test_command_line_refresh_and_upsert(spark, sf001, scratch):
+    from arrivalake import cli
+
+    raw = spark.read.parquet(f"{sf001}/i94_arrivals.parquet")
+    raw.where("i94mon <= 6").write.parquet(f"{scratch}/first")
+    raw.where("i94mon = 6").write.parquet(f"{scratch}/june")
+    build.load_arrivals(spark, spark.read.parquet(f"{scratch}/first"), f"{scratch}/lake")
+    assert cli.main(["refresh", "--batch", f"{scratch}/june", "--lake", f"{scratch}/lake"]) == 0
+    fact = scan_table(spark, f"{scratch}/lake", "immigration")
+    assert fact.count() == raw.where("i94mon <= 6").count()
+    assert cli.main(["upsert", "--batch", f"{scratch}/first", "--table", f"{scratch}/current"]) == 0
+    assert cli.main(["upsert", "--batch", f"{scratch}/june", "--table", f"{scratch}/current"]) == 0
+    current = records.read_current(spark, f"{scratch}/current")
+    assert current.count() == raw.where("i94mon <= 6").select("cicid").distinct().count()
