@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from arrivalake.functions.codes import count_equal, int_code, ratio, region_suffix
 from arrivalake.functions.states import UnknownStateError, abbreviate_with_table
-from arrivalake.operators.dimensions import unique_dimension
+from arrivalake.operators.dimensions import DimensionKeyError, unique_dimension
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.session import scratch_path
 from arrivalake.sources.lake import scan_table, write_lake_table
@@ -100,13 +100,29 @@ def demographics_rows(raw: DataFrame, states: DataFrame, strict: bool = True) ->
 
 
 def check_state_names(raw: DataFrame, states: DataFrame) -> None:
-    """Fail before any write when a demographics state has no code."""
+    """Fail before any write when a demographics state has no code, or a name two codes.
+
+    One small job finds both: names missing from the states list, and names
+    the list maps to more than one code (which would make the lookup
+    arbitrary).  At most five of each are named in the error.
+    """
     names = raw.select("state").distinct()
-    known = states.select(F.col("state_name").alias("state"))
-    missing = names.join(known, "state", "left_anti").limit(5).collect()
-    if missing:
-        shown = ", ".join(repr(r["state"]) for r in missing)
-        raise UnknownStateError(f"no state code for state name(s): {shown}")
+    known = states.select(F.col("state_name").alias("state")).distinct()
+    missing = names.join(known, "state", "left_anti").select(F.lit("missing").alias("kind"), "state").limit(5)
+    conflicts = (
+        states.groupBy("state_name")
+        .agg(F.count_distinct("state_code").alias("codes"))
+        .where(F.col("codes") > 1)
+        .select(F.lit("conflict").alias("kind"), F.col("state_name").alias("state"))
+        .limit(5)
+    )
+    found = missing.unionByName(conflicts).collect()
+    conflicting = [repr(r["state"]) for r in found if r["kind"] == "conflict"]
+    if conflicting:
+        raise DimensionKeyError(f"us_states: state name(s) with several codes: {', '.join(conflicting)}")
+    unknown = [repr(r["state"]) for r in found if r["kind"] == "missing"]
+    if unknown:
+        raise UnknownStateError(f"no state code for state name(s): {', '.join(unknown)}")
 
 
 def port_input(raw: DataFrame) -> DataFrame:

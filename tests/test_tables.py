@@ -176,3 +176,11 @@ def test_rebalanced_write_keeps_rows_and_groups_files_per_month(spark, scratch):
     assert back.count() == 300
     files = spark.read.parquet(f"{scratch}/immigration").inputFiles()
     assert len(files) <= 6
+
+
+def test_state_name_with_two_codes_fails(spark):
+    conflicting = spark.createDataFrame([("Texas", "TX"), ("Texas", "TE")], schemas.US_STATES_RAW)
+    raw = demographics(spark, [{"city": "Austin", "state": "Texas", "total_population": 1}])
+    with pytest.raises(DimensionKeyError, match="Texas"):
+        tables.check_state_names(raw, conflicting)
+    tables.check_state_names(raw, states(spark))
