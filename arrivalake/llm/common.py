@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,3 +48,9 @@ def measured(df: DataFrame, name: str) -> DataFrame:
     """``df`` written and counted: sent to every executor if it is small, else left to a shuffle join."""
     df = materialise(df, name)
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def worker_memory(owner: str) -> dict:
+    """A dict that stays with the Python worker process, so that its later tasks find it again."""
+    held = sys.modules.setdefault("_training_text_memory", types.ModuleType("_training_text_memory"))
+    return held.__dict__.setdefault(owner, {})

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-import types
 
 import numpy as np
 
+from arrivalake.llm.common import worker_memory
+
 #: Pieces remembered per worker process; beyond it the memory is emptied and filled anew.
 MEMORY_PIECES = 1_000_000
 #: A longer piece is rarely seen twice and is not remembered.
@@ -39,12 +39,12 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        kept = sys.modules.setdefault("_token_pieces", types.ModuleType("_token_pieces")).__dict__
-        if path not in kept:
+        kept = worker_memory(path)
+        if not kept:
             tokenizer = Tokenizer.from_file(path)
             tokenizer.encode_special_tokens = True
-            kept[path] = tokenizer, {}
-        self.tokenizer, self.memory = kept[path]
+            kept.update(tokenizer=tokenizer, pieces={})
+        self.tokenizer, self.memory = kept["tokenizer"], kept["pieces"]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
