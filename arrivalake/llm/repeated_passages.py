@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from arrivalake.llm.common import materialise, read_table
 
 PASSAGE = 400
-GRAM = 64
+GRAM = 200
 #: Windows of one text that are held in memory at once.
 WINDOWS_AT_ONCE = 1 << 20
 
