@@ -45,6 +45,8 @@ def attention_cost(tokens: int) -> float:
 
 def fill(stretches: list[Stretch], capacity: int, count: int) -> tuple[list[list[Stretch]], list[Stretch]]:
     """Fill ``count`` sequences to the last token; returns them and what is left over."""
+    if not count:
+        return [], stretches
     room, cost = np.full(count, capacity), np.zeros(count)
     sequences: list[list[Stretch]] = [[] for _ in range(count)]
 
