@@ -53,11 +53,6 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def flag(c: str | Column, value: str) -> Column:
-    """1 when the column equals ``value`` exactly, else 0 (also for null)."""
-    return F.when(_col(c) == F.lit(value), F.lit(1)).otherwise(F.lit(0))
-
-
 def count_equal(c: str | Column, value: str) -> Column:
     """Aggregate: rows whose column equals ``value`` exactly, as a bigint (0 if none)."""
     return F.count_if(_col(c) == F.lit(value)).cast("long")

@@ -66,20 +66,6 @@ def key_report(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
-def key_checks(specs: dict[str, tuple[DataFrame, list[str]]]) -> dict[str, KeyCheck]:
-    """Key checks of several dimensions in one Spark job (a union of one-row reports)."""
-    reports = [key_report(df, keys, name) for name, (df, keys) in specs.items()]
-    if not reports:
-        return {}
-    union = reports[0]
-    for r in reports[1:]:
-        union = union.unionByName(r)
-    return {
-        r["dimension"]: KeyCheck(int(r["rows"]), int(r["distinct_keys"]), int(r["conflicting_keys"]))
-        for r in union.collect()
-    }
-
-
 def keyed_dimension(
     df: DataFrame, check: KeyCheck, keys: list[str], name: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:

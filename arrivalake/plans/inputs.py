@@ -1,9 +1,8 @@
 """Shared inputs of the analytics jobs, built lazily from the raw deliveries.
 
-Each property is a DataFrame in lake-table form.  The first time any
-code-list dimension (ports, countries, visa types) is used, all three are
-key-checked in one small Spark job; each then comes back deduplicated and
-marked for broadcast when its measured size allows it.
+Each property is a DataFrame in lake-table form.  A code-list dimension (ports,
+countries, visa types) is read and key-checked when a job first uses it; it comes
+back deduplicated and marked for broadcast when its measured size allows it.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrivalake.operators.dimensions import KeyCheck, broadcast_if_small, key_checks, keyed_dimension
+from arrivalake.operators.dimensions import broadcast_if_small, key_check, keyed_dimension
 from arrivalake.plans import tables
 from arrivalake.sources.lake import scan_table
 from arrivalake.sources.raw import RawSource, raw_source, read_raw
@@ -59,15 +58,10 @@ class StarInputs:
         select, _keys = tables.DIMENSION_KEYS[name]
         return select(self.raw(self._DIMENSION_SOURCES[name]))
 
-    @cached_property
-    def _dimension_checks(self) -> dict[str, KeyCheck]:
-        return key_checks(
-            {name: (self._dimension_input(name), keys) for name, (_, keys) in tables.DIMENSION_KEYS.items()}
-        )
-
     def _dimension(self, name: str) -> DataFrame:
         keys = tables.DIMENSION_KEYS[name][1]
-        return keyed_dimension(self._dimension_input(name), self._dimension_checks[name], keys, name)
+        rows = self._dimension_input(name)
+        return keyed_dimension(rows, key_check(rows, keys), keys, name)
 
     @cached_property
     def ports(self) -> DataFrame:

@@ -8,7 +8,7 @@ Grouping keys with a null value form groups of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrivalake.functions.codes import int_code, year_month_text
@@ -70,39 +70,23 @@ def visa_category_monthly_counts(spark: SparkSession, source: str | RawSource) -
 def city_monthly_trend(spark: SparkSession, source: str | RawSource) -> DataFrame:
     """Arrivals per port city and entry month beside the city's previous calendar month.
 
-    The previous month's count is found by an equi-join on a month index
-    shifted by one (December precedes the next January), so a gap month gives
-    0 rather than the last month that had arrivals.
+    The row before in the city's order of months counts only if it is the month
+    directly before (December precedes the next January), so a gap gives 0.
+    Records keep their raw month; one outside 1 to 12 has no neighbours.
     """
     s = StarInputs(spark, source)
     arrivals = with_port(s.arrivals, s.ports).where(
         F.col("city").isNotNull() & F.col("entry_year").isNotNull() & F.col("entry_month").isNotNull()
     )
     counts = count_by(arrivals, ["city", "state", "entry_year", "entry_month"]).withColumn(
-        "__month_index", F.col("entry_year") * 12 + F.col("entry_month") - 1
+        "__month", F.when(F.col("entry_month").between(1, 12), F.col("entry_year") * 12 + F.col("entry_month"))
     )
-    previous = counts.select(
-        F.col("city").alias("__city"),
-        F.col("state").alias("__state"),
-        (F.col("__month_index") + 1).alias("__next_index"),
-        F.col("arrivals").alias("prev_arrivals"),
-    )
-    joined = counts.join(
-        previous,
-        (counts["city"] == previous["__city"])
-        & counts["state"].eqNullSafe(previous["__state"])
-        & (counts["__month_index"] == previous["__next_index"]),
-        "left",
-    )
-    prev = F.coalesce(F.col("prev_arrivals"), F.lit(0)).cast("long")
-    return joined.select(
-        "city",
-        "state",
-        "entry_year",
-        "entry_month",
-        "arrivals",
-        prev.alias("prev_arrivals"),
-        (F.col("arrivals") - prev).alias("change"),
+    months = Window.partitionBy("city", "state").orderBy(F.col("__month").asc_nulls_first())
+    follows = F.col("__month") == F.lag("__month").over(months) + 1
+    prev = F.when(follows, F.lag("arrivals").over(months)).otherwise(0).cast("long")
+    return counts.withColumn("prev_arrivals", prev).select(
+        "city", "state", "entry_year", "entry_month", "arrivals", "prev_arrivals",
+        (F.col("arrivals") - F.col("prev_arrivals")).alias("change"),
     )
 
 

@@ -81,9 +81,20 @@ def write_table(
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: tuple[str, ...] | list[str], mode: str = "errorifexists") -> None:
-    """Write Parquet in one folder per value of ``columns``."""
-    write_table(df, path, mode=mode, partition_by=tuple(columns))
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def stream_written(spark: SparkSession, path: str) -> bool | None:
+    """Whether a stream keeps the list of the table's files; null where there is no table.
+
+    Readers of such a table see only the files on its list, so batch jobs must not
+    write to it, nor a new stream to a table that batch jobs have written.
+    """
+    if not _exists(spark, path):
+        return None
+    return _exists(spark, f"{path.rstrip('/')}/_spark_metadata")
 
 
 def write_lake_table(

@@ -32,11 +32,11 @@ def scan_csv(
 
     With ``schema``, columns are looked up by header name (after ``renames``
     maps header names to schema names) and cast to the declared types; values
-    that do not parse become null instead of failing the job.  Headers may hold
-    spaces and hyphens.  Without ``schema`` the types are inferred, which costs
+    that do not parse become null instead of failing the job, and a column that
+    the file lacks fails it.  Headers may hold spaces and hyphens.  Without ``schema`` the types are inferred, which costs
     an extra pass and is meant for exploration only.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.csv(path)
@@ -51,7 +51,7 @@ def scan_csv(
                 value = value.try_cast(fld.dataType)
             columns.append(value.alias(fld.name))
         else:
-            columns.append(F.lit(None).cast(fld.dataType).alias(fld.name))
+            raise ValueError(f"{path} has no column {source!r}")
     return text.select(*columns)
 
 

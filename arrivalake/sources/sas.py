@@ -67,7 +67,6 @@ def _conform(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
             col = pd.Series([None] * len(chunk), index=chunk.index, dtype=object)
         if isinstance(field.dataType, T.StringType):
             col = col.astype(object).where(col.notna(), None)
-            col = col.map(lambda v: None if v is None or (isinstance(v, str) and v.strip() == "") else v)
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             col = pd.to_numeric(col, errors="coerce").astype("float64")
         out[field.name] = col

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arrivalake.operators.dimensions import broadcast_if_small
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW, IMMIGRATION
-from arrivalake.sources.lake import conform, read_upserted, scan_path, upsert_rows
+from arrivalake.sources.lake import conform, read_upserted, scan_path, stream_written, upsert_rows
 
 BATCH_COLUMN = "batch_id"
 PORT_MONTH_KEYS = ["entry_port_code", "entry_year", "entry_month"]
@@ -69,8 +69,11 @@ def start_ingest(
     """Append landing arrival files to the partitioned arrivals table at ``table``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running and picks up files as they land.
+    otherwise it keeps running and picks up files as they land.  A table that batch
+    jobs have loaded is refused: its rows would be hidden behind the stream's.
     """
+    if stream_written(spark, table) is False:
+        raise ValueError(f"{table} was loaded by a batch job; let the stream write a table of its own")
     facts = conform(immigration_rows(arrival_stream(spark, landing, max_files_per_trigger)), IMMIGRATION)
     writer = (
         facts.writeStream.format("parquet")

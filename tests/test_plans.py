@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -103,9 +104,7 @@ def test_analytics_over_the_built_lake_equal_those_over_raw_inputs(spark, sf001,
 
 @pytest.fixture(scope="module")
 def sf0001():
-    from conftest import data_root
-
-    return f"{data_root()}/sf0.001"
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 def test_every_job_stays_in_the_jvm(spark, sf0001):

@@ -44,7 +44,8 @@ def test_csv_and_delimited_inputs_build_the_same_tables(spark, sf001, scratch):
 def test_csv_values_that_do_not_parse_become_null(spark, scratch):
     path = f"{scratch}/t.csv"
     with open(path, "w") as f:
-        f.write("dt,AverageTemperature,City,Country,Extra Column\n2001-02-01,x,Austin,United States,1\n2001-03-01,4.5,Austin,United States,2\n")
+        f.write("dt,AverageTemperature,City,Country,Extra Column,AverageTemperatureUncertainty,Latitude,Longitude\n"
+                "2001-02-01,x,Austin,United States,1,,,\n2001-03-01,4.5,Austin,United States,2,,,\n")
     df = scan_csv(spark, path, schema=TEMPERATURE_RAW)
     rows = [(str(r.dt), r.AverageTemperature, r.Latitude) for r in df.orderBy("dt").collect()]
     assert rows == [("2001-02-01", None, None), ("2001-03-01", 4.5, None)]
