@@ -15,7 +15,9 @@ from arrivalake.operators.dimensions import key_report
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
 from arrivalake.schemas import ARRIVALS_RAW
-from arrivalake.sources.raw import RawSource
+from arrivalake.session import scratch_path
+from arrivalake.sources.lake import write_table
+from arrivalake.sources.raw import RawSource, raw_source
 
 RAW_TABLES = (
     "i94_arrivals",
@@ -46,15 +48,18 @@ QUANTILE_ACCURACY = 1_000
 
 def null_profile(spark: SparkSession, source: str | RawSource) -> DataFrame:
     """Share of nulls in every column of the raw arrival records (one scan)."""
-    return profile.null_profile(StarInputs(spark, source).raw("i94_arrivals"))
+    return profile.null_profile(raw_source(source).read_stored(spark, "i94_arrivals"))
 
 
-def drop_sparse_columns(spark: SparkSession, source: str | RawSource, threshold: float = 0.9) -> DataFrame:
-    """Which arrival columns are kept: those at most ``threshold`` null.
+def drop_sparse_columns(
+    spark: SparkSession, source: str | RawSource, threshold: float = 0.9, table: str | None = None
+) -> DataFrame:
+    """Write the arrivals without columns more than ``threshold`` null; returns which are kept.
 
-    ``profile.drop_sparse_columns`` also returns the reduced table.
+    The reduced table goes to ``table``, or to a new folder under the checkpoint folder.
     """
-    report, _reduced = profile.drop_sparse_columns(StarInputs(spark, source).raw("i94_arrivals"), threshold)
+    report, reduced = profile.drop_sparse_columns(raw_source(source).read_stored(spark, "i94_arrivals"), threshold)
+    write_table(reduced, table or scratch_path(spark, "arrivals_without_sparse_columns"))
     return report
 
 
@@ -73,8 +78,8 @@ def approx_numeric_summary(spark: SparkSession, source: str | RawSource) -> Data
 
 def table_profile(spark: SparkSession, source: str | RawSource, names: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Row count, column count and each column's position, name and type, per raw input."""
-    s = StarInputs(spark, source)
-    frames = [profile.table_profile(s.raw(n), n) for n in names]
+    raw = raw_source(source)
+    frames = [profile.table_profile(raw.read_stored(spark, n), n) for n in names]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

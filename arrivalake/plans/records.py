@@ -16,54 +16,32 @@ from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW
 from arrivalake.session import scratch_path
-from arrivalake.sources.lake import merge_into_buckets, read_upserted, scan_path, write_lake_table, write_table
+from arrivalake.sources.keyed import KeyedTable
+from arrivalake.sources.lake import scan_path, scan_table, write_lake_table, write_table
 from arrivalake.sources.raw import RawSource
 
-# Buckets of the current-records table; an upsert rewrites only the buckets
-# its batch touches.
-CURRENT_BUCKETS = 64
 
-
-def latest_versions(df: DataFrame, key: str = "cicid", version: str = "dtadfile") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version`` (null ranks lowest).
-
-    ``max`` over a struct led by the version picks the row, so the choice is
-    deterministic (ties fall to the greatest remaining columns), independent of
-    input order, and partially aggregated before the shuffle: a key with very
-    many versions is reduced on every executor first.
-    """
-    others = [c for c in df.columns if c not in (key, version)]
-    best = F.max(F.struct(F.col(version).isNotNull().alias("__has"), F.col(version), *[F.col(c) for c in others]))
-    grouped = df.groupBy(key).agg(best.alias("__best"))
-    return grouped.select(*[F.col(key) if c == key else F.col(f"__best.{c}").alias(c) for c in df.columns])
+def current_records(
+    path: str, schema: T.StructType = ARRIVALS_RAW, key: str = "cicid", version: str = "dtadfile"
+) -> KeyedTable:
+    """The current-records table at ``path``: each record's latest filed version."""
+    return KeyedTable(path, schema, (key,), version)
 
 
 def upsert_latest(
-    spark: SparkSession,
-    incoming: DataFrame,
-    path: str,
-    key: str = "cicid",
-    version: str = "dtadfile",
-    buckets: int = CURRENT_BUCKETS,
+    spark: SparkSession, incoming: DataFrame, path: str, key: str = "cicid", version: str = "dtadfile"
 ) -> None:
-    """Merge ``incoming`` into the current-records table at ``path``.
+    """Merge ``incoming`` into the current-records table; the latest version wins.
 
-    The table is partitioned by a hash bucket of the key; only the buckets the
-    batch touches are read, merged with the batch (latest version wins) and
-    swapped in, other buckets are not touched.  Merging the same batch again
-    leaves the same content.
+    Only the batch's own rows are written.  Merging a batch again, or batches in
+    another order, leaves the same content.
     """
-
-    def latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if current is None else current.unionByName(batch)
-        return latest_versions(rows, key, version)
-
-    merge_into_buckets(spark, incoming, path, [key], latest, buckets)
+    current_records(path, incoming.schema, key, version).upsert(incoming)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType = ARRIVALS_RAW) -> DataFrame:
-    """The current-records table without its bucket column."""
-    return read_upserted(spark, path, schema)
+    """One row per record id, its latest filed version."""
+    return current_records(path, schema).read(spark)
 
 
 def arrivals_latest_version(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
@@ -76,13 +54,14 @@ def arrivals_latest_version(spark: SparkSession, source: str | RawSource, table:
 def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfile") -> DataFrame:
     """Keys occurring in two or more rows: rows, versions and exact repeats.
 
-    Three partially aggregated steps, each shrinking the data before its
-    shuffle: whole rows to (row, copies), then to (key, version) with the rows
-    and distinct rows of each version (a null version is a group of its own),
-    then to the key.  A key holding a large share of all rows is reduced on
-    every executor first.
+    Keys are counted first, from the key column alone, so that only the rows of
+    repeated keys are compared whole.  Each step is combined on the executors
+    before its shuffle: whole rows to (row, copies), then to (key, version) (a null
+    version is a group of its own), then to the key.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = raw.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    rows = raw.join(repeated, raw[key].eqNullSafe(repeated["__key"]), "left_semi")
+    copies = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_version = copies.groupBy(key, version).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
     )
@@ -91,7 +70,7 @@ def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfi
         F.count(F.lit(1)).alias("versions"),
         F.sum("__distinct").alias("__distinct_rows"),
     )
-    return per_key.where(F.col("rows") >= 2).select(
+    return per_key.select(
         key, "rows", "versions", (F.col("rows") - F.col("__distinct_rows")).alias("exact_repeats")
     )
 
@@ -143,17 +122,23 @@ def immigration_quarantine(
     Clean rows are written as lake table ``immigration``; every other row is
     written, with all its source columns and its reason, to
     ``immigration_quarantine``.  Returns (cicid, reason) of the quarantined
-    rows, read back from the lake.
+    rows, read back from the lake.  Fails when the rows of both tables do not add up
+    to the input's.
     """
     s = StarInputs(spark, source)
     root = lake_root or scratch_path(spark, "lake")
-    classified = classify_records(s.raw("i94_arrivals"), s.raw("port_codes"), s.raw("country_codes"))
+    raw = s.raw("i94_arrivals")
+    classified = classify_records(raw, s.raw("port_codes"), s.raw("country_codes"))
     clean = classified.where(F.col("reason").isNull()).drop("reason")
     write_lake_table(immigration_rows(clean), root, "immigration", mode)
     quarantine_path = f"{root.rstrip('/')}/immigration_quarantine"
     write_table(classified.where(F.col("reason").isNotNull()), quarantine_path, mode=mode)
     quarantine_schema = T.StructType(ARRIVALS_RAW.fields + [T.StructField("reason", T.StringType(), True)])
-    return scan_path(spark, quarantine_path, quarantine_schema).select("cicid", "reason")
+    quarantined = scan_path(spark, quarantine_path, quarantine_schema)
+    given, loaded, held = raw.count(), scan_table(spark, root, "immigration").count(), quarantined.count()
+    if loaded + held != given:
+        raise RuntimeError(f"{given} records came in, but {loaded} were loaded and {held} quarantined")
+    return quarantined.select("cicid", "reason")
 
 
 # Result SQL (DuckDB) for the record jobs, over the raw inputs as views.

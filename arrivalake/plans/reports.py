@@ -17,6 +17,7 @@ from arrivalake.operators.ranking import keep_group_max, share_of_group, top_k_b
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.star import with_port, with_visa_category
+from arrivalake.sources.keyed import latest_versions
 from arrivalake.sources.raw import RawSource
 
 
@@ -158,21 +159,18 @@ def orphan_arrivals(spark: SparkSession, source: str | RawSource) -> DataFrame:
     dimension code lists, in anti-joins.  Null codes are unmatched.
     """
     s = StarInputs(spark, source)
-    per_port = count_by(s.arrivals, ["entry_port_code"])
-    port_codes = s.raw("port_codes").select(F.col("port_code").alias("__code")).distinct()
-    ports = per_port.join(port_codes, per_port["entry_port_code"] == port_codes["__code"], "left_anti").select(
-        F.lit("port").alias("dimension"), F.col("entry_port_code").alias("code"), "arrivals"
+    pairs = count_by(s.arrivals, ["entry_port_code", "origin_country_code"])
+    port = F.struct(F.lit("port").alias("dimension"), F.col("entry_port_code").alias("code"))
+    country = F.struct(F.lit("country").alias("dimension"), F.col("origin_country_code").cast("string").alias("code"))
+    counts = (
+        pairs.select(F.inline(F.array(port, country)), "arrivals")
+        .groupBy("dimension", "code")
+        .agg(F.sum("arrivals").cast("long").alias("arrivals"))
     )
-    per_country = count_by(s.arrivals, ["origin_country_code"])
-    country_codes = s.raw("country_codes").select(F.col("country_code").cast("long").alias("__code")).distinct()
-    countries = per_country.join(
-        country_codes, per_country["origin_country_code"].cast("long") == country_codes["__code"], "left_anti"
-    ).select(
-        F.lit("country").alias("dimension"),
-        F.col("origin_country_code").cast("string").alias("code"),
-        "arrivals",
+    known = s.raw("port_codes").select(F.lit("port").alias("dimension"), F.col("port_code").alias("code")).union(
+        s.raw("country_codes").select(F.lit("country"), F.col("country_code").cast("long").cast("string"))
     )
-    return ports.unionByName(countries)
+    return counts.join(known, ["dimension", "code"], "left_anti")
 
 
 def late_records_report(spark: SparkSession, source: str | RawSource) -> DataFrame:
@@ -212,13 +210,15 @@ def arrivals_by_port_visa_month(spark: SparkSession, source: str | RawSource) ->
 def stay_length_by_visa_category(spark: SparkSession, source: str | RawSource) -> DataFrame:
     """Length of stay (departure day minus arrival day) per visa category.
 
-    Over raw records with both dates: stays counts those with departure on or
+    Over the latest version of each record with both dates: stays counts those with departure on or
     after arrival, and their mean, median (exact, interpolated; one counter
     per distinct day count) and longest stay; negative_stays counts records
     whose departure precedes arrival, which are left out of the statistics.
     """
     s = StarInputs(spark, source)
-    raw = s.raw("i94_arrivals").select("visatype", "arrdate", "depdate")
+    raw = latest_versions(
+        s.raw("i94_arrivals").select("cicid", "dtadfile", "visatype", "arrdate", "depdate"), ["cicid"], "dtadfile"
+    )
     v = s.visa_types.select(F.col("visatype").alias("__visatype"), F.col("visa_category").alias("__category"))
     joined = raw.join(v, raw["visatype"] == v["__visatype"], "left")
     days = F.col("depdate") - F.col("arrdate")
@@ -270,7 +270,7 @@ def _text_date(column: str, pattern: str, digits: int) -> Column:
 
 
 def overstay_report(spark: SparkSession, source: str | RawSource) -> DataFrame:
-    """Per visa type: records whose stay went past the admitted-until date.
+    """Per visa type: records whose stay went past the admitted-until date, by their latest version.
 
     The admitted-until date (``dtaddto``, 'mmddyyyy') is either a date, 'D/S'
     (duration of status: no fixed limit) or unreadable.  departed_after_limit
@@ -278,6 +278,7 @@ def overstay_report(spark: SparkSession, source: str | RawSource) -> DataFrame:
     departure whose file date is already past it.
     """
     raw = StarInputs(spark, source).raw("i94_arrivals")
+    raw = latest_versions(raw.select("cicid", "dtadfile", "visatype", "dtaddto", "depdate"), ["cicid"], "dtadfile")
     limit = _text_date("dtaddto", "MMddyyyy", 8)
     filed = _text_date("dtadfile", "yyyyMMdd", 8)
     limit_day = F.datediff(limit, F.lit("1960-01-01").cast("date"))
@@ -477,7 +478,8 @@ stays AS (
   SELECT coalesce(v.v_category, 'other') AS visa_category,
          CASE WHEN r.depdate - r.arrdate >= 0 THEN r.depdate - r.arrdate END AS stay,
          r.depdate - r.arrdate < 0 AS negative
-  FROM i94_arrivals r LEFT JOIN visa v ON r.visatype = v.v_visatype)
+  FROM (
+    SELECT DISTINCT ON (cicid) * FROM i94_arrivals ORDER BY cicid, dtadfile DESC NULLS LAST) r LEFT JOIN visa v ON r.visatype = v.v_visatype)
 SELECT visa_category, count(stay) AS stays, avg(stay) AS mean_days, quantile_cont(stay, 0.5) AS median_days,
        max(stay) AS max_days, count(*) FILTER (WHERE negative) AS negative_stays
 FROM stays GROUP BY visa_category"""
@@ -501,7 +503,8 @@ WITH dated AS (
   SELECT visatype, dtaddto, depdate,
          CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS limit_date,
          CASE WHEN regexp_full_match(dtadfile, '[0-9]{8}') THEN CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE) END AS filed
-  FROM i94_arrivals)
+  FROM (
+    SELECT DISTINCT ON (cicid) * FROM i94_arrivals ORDER BY cicid, dtadfile DESC NULLS LAST))
 SELECT visatype, count(*) AS records, count(limit_date) AS with_limit,
        count(*) FILTER (WHERE dtaddto = 'D/S') AS duration_of_status,
        count(*) FILTER (WHERE depdate > limit_date - DATE '1960-01-01') AS departed_after_limit,

@@ -1,0 +1,104 @@
+"""Tables that hold one current row per key and take changes without being rewritten.
+
+A keyed table is a folder of numbered steps.  Each upsert adds its rows as
+``changes-<n>``; readers take the newest row per key.  Now and then the current
+rows are written as ``base-<n>``, and readers then ignore all earlier steps.  A
+step counts only once Spark has marked its folder complete, and no step is ever
+altered or removed, so a job that stops at any point loses nothing: its half-written
+step is ignored and the rerun adds a new one.  One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from arrivalake.sources.lake import file_system
+
+STEP = "step_number"
+
+
+def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """One row per key: the row with the greatest ``version`` (null ranks lowest).
+
+    ``max`` over a struct led by the version picks the row, so the choice is
+    deterministic (ties fall to the greatest remaining columns), independent of
+    input order, and partially aggregated before the shuffle: a key with very
+    many versions is reduced on every executor first.
+    """
+    others = [c for c in df.columns if c not in (*keys, version)]
+    best = F.max(F.struct(F.col(version).isNotNull().alias("__has"), F.col(version), *[F.col(c) for c in others]))
+    grouped = df.groupBy(*keys).agg(best.alias("__best"))
+    return grouped.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A keyed table at ``path``.
+
+    With ``version`` the greatest version of a key wins, whatever the order in
+    which rows arrive; without it the last upsert wins.  Null keys equal each other.
+    After ``compact_after`` upserts the current rows become a new base.
+    """
+
+    path: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    version: str | None = None
+    compact_after: int = 32
+
+    def _steps(self, spark: SparkSession) -> tuple[list[str], list[str], int]:
+        """Folders that readers use, those a later base replaced, and the next free number."""
+        fs, root = file_system(spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        steps = sorted((int(n.rsplit("-", 1)[1]), n) for n in names if n.startswith(("base-", "changes-")))
+        done = [n for _, n in steps if fs.exists(file_system(spark, f"{self.path}/{n}/_SUCCESS")[1])]
+        start = max((i for i, n in enumerate(done) if n.startswith("base-")), default=0)
+        return done[start:], done[:start], steps[-1][0] + 1 if steps else 1
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if self.version:
+            return latest_versions(rows.drop(STEP), self.keys, self.version)
+        return latest_versions(rows, self.keys, STEP).drop(STEP)
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        (
+            rows.withColumn(STEP, F.lit(number).cast("long"))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path}/{kind}-{number:08d}")
+        )
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows``; the cost depends on them, not on the table's size.
+
+        Applying the same rows again leaves the same content.
+        """
+        spark = rows.sparkSession
+        live, _, number = self._steps(spark)
+        batch = self._current(rows.select(*self.schema.fieldNames(), F.lit(number).cast("long").alias(STEP)))
+        self._write(batch, "changes" if live else "base", number)
+        if len(live) >= self.compact_after:
+            self.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as a new base, unless nothing changed since the last."""
+        live, _, number = self._steps(spark)
+        if len(live) > 1:
+            self._write(self.read(spark), "base", number)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key; a table that was never written is empty."""
+        live, _, _ = self._steps(spark)
+        if not live:
+            return spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField(STEP, T.LongType())])
+        rows = spark.read.schema(stored).parquet(*[f"{self.path}/{name}" for name in live])
+        return (rows if len(live) == 1 else self._current(rows)).select(*self.schema.fieldNames())
+
+    def replaced_steps(self, spark: SparkSession) -> list[str]:
+        """Folders that new readers no longer use; retention may remove them once old readers are done."""
+        return [f"{self.path}/{name}" for name in self._steps(spark)[1]]

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrivalake import schemas
@@ -81,9 +79,15 @@ def write_table(
     writer.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and ``path`` in its form."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, target = file_system(spark, path)
+    return fs.exists(target)
 
 
 def stream_written(spark: SparkSession, path: str) -> bool | None:
@@ -98,16 +102,17 @@ def stream_written(spark: SparkSession, path: str) -> bool | None:
 
 
 def write_lake_table(
-    df: DataFrame, root: str, name: str, mode: str = "errorifexists", rebalance: bool = False
+    df: DataFrame, root: str, name: str, mode: str = "errorifexists", rebalance: bool = True
 ) -> str:
     """Write ``df`` as lake table ``name`` in its declared form; returns its path.
 
-    ``rebalance`` evens out file sizes per partition value (one extra shuffle);
-    without it each task writes one file per partition value it holds, which
-    suits arrival files that arrive roughly in date order.
+    Rows of a partitioned table are gathered by partition first, so that each
+    partition gets few files of a good size (a large one is spread over tasks).
+    ``rebalance=False`` saves that shuffle for input already in partition order.
     """
     table = LAKE_TABLES[name]
     path = table_path(root, name)
+    rebalance = rebalance and bool(table.partition_by)
     write_table(conform(df, table.schema), path, mode=mode, partition_by=table.partition_by, rebalance=rebalance)
     return path
 
@@ -138,87 +143,12 @@ def refresh_partitions(
     Uses dynamic partition overwrite: only the (year, month) folders that occur
     in the batch are swapped at commit, so a rerun of the same batch leaves the
     same content.  A batch must therefore hold the whole of each month it
-    touches.
+    touches.  Rows are gathered by partition first, so each gets few files.
     """
     (
-        batch.write.mode("overwrite")
+        batch.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def path_has_table(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-KEY_BUCKET = "key_bucket"
-
-
-def merge_into_buckets(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    merge,
-    buckets: int = 16,
-) -> None:
-    """Merge ``updates`` into the key-bucketed table at ``path``.
-
-    The table is partitioned by a hash bucket of the key (``key_bucket``).
-    Only the buckets the updates touch are read; ``merge(current, updates)``
-    combines their rows (``current`` is None for a new table), the result is
-    cut from its lineage with a reliable checkpoint (it is about to replace
-    what it was read from), and the buckets are swapped in by dynamic
-    partition overwrite, rebalanced so a large bucket is split over several
-    files and small ones are packed.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    batch = updates.withColumn(KEY_BUCKET, bucket)
-    if path_has_table(spark, path):
-        schema = T.StructType(updates.schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType(), True)])
-        # At most ``buckets`` values, so broadcasting the list is bounded.
-        touched = batch.select(KEY_BUCKET).distinct()
-        current = scan_path(spark, path, schema).join(F.broadcast(touched), KEY_BUCKET, "left_semi")
-        merged = merge(current, batch).checkpoint(eager=True)
-    else:
-        merged = merge(None, batch)
-    refresh_partitions(merged.hint("rebalance", KEY_BUCKET), path, [KEY_BUCKET])
-
-
-def upsert_rows(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    buckets: int = 16,
-) -> None:
-    """Replace, by key, the rows of the table at ``path`` with ``updates``.
-
-    Rows of touched buckets whose key is updated are dropped (null keys match
-    null keys) and the updates are added.  Applying the same updates again
-    leaves the same content, so a replayed micro-batch is harmless.
-    """
-
-    def replace(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        replaced = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(replaced[f"__{k}"])
-            cond = c if cond is None else cond & c
-        return current.join(replaced, cond, "left_anti").unionByName(batch)
-
-    merge_into_buckets(spark, updates, path, keys, replace, buckets)
-
-
-def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by ``upsert_rows``, without its bucket column."""
-    full = T.StructType(schema.fields + [T.StructField(KEY_BUCKET, T.IntegerType(), True)])
-    return scan_path(spark, path, full).drop(KEY_BUCKET)

@@ -67,11 +67,15 @@ def scan_delimited(
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet, binding ``schema`` by column name when given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read Parquet, binding ``schema`` by column name when given; a column it lacks fails the job."""
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    present = {c.lower() for c in stored.columns}
+    missing = [c for c in schema.fieldNames() if c.lower() not in present]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass
@@ -113,6 +117,18 @@ class RawSource:
             return ingest_sas(spark, path, schema)
         raise ValueError(f"unknown raw format {fmt!r}")
 
+    def read_stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read raw input ``name`` with the columns it really has, for profiling.
+
+        SAS files, which have no common schema, come with the declared one.
+        """
+        fmt = self.formats.get(name, self.fmt)
+        if fmt == "parquet":
+            return read_parquet(spark, self.path(name))
+        if fmt in ("csv", "delimited"):
+            return scan_csv(spark, self.path(name), sep=";" if fmt == "delimited" else ",")
+        return self.read(spark, name)
+
 
 def raw_source(source: str | RawSource) -> RawSource:
     """Accept either a root folder of Parquet inputs or a configured RawSource."""

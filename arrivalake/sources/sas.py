@@ -7,9 +7,10 @@ pages (about ``split_bytes`` each); the runs are spread over tasks, and each
 task reads its run with one ranged read and decodes it in chunks with
 ``pandas.read_sas`` inside ``mapInPandas``, fed the file's header and metadata
 pages followed by the run's data pages.  A file holding a large share of
-all rows is therefore decoded by many tasks.  Compressed files, and files
-whose rows start on a mixed metadata-and-data page, are decoded whole by one
-task.  Files are opened through Arrow's file system layer (local, HDFS or
+all rows is therefore decoded by many tasks.  Rows that share a page with
+metadata belong to the first run, and pages without rows are passed over wherever
+they stand, so the way a file is cut never changes its rows.  Only compressed
+files are decoded whole by one task.  Files are opened through Arrow's file system layer (local, HDFS or
 object store); a task holds at most one run (``split_bytes``) and one decoded
 chunk (``chunk_rows``) in memory.
 """
@@ -33,11 +34,11 @@ DEFAULT_CHUNK_ROWS = 100_000
 DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
 # Page type of a page holding only rows.
 DATA_PAGE = 0x0100
-# Page type of an unused page, and the bits of the page-type field.
-FREE_PAGE = 0x0400
+# Page type of a page holding metadata and rows, and the bits of the page-type field.
+MIXED_PAGE = 0x0200
 PAGE_TYPE_MASK = 0xF000 | 0x0F00
 SPLIT_SCHEMA = (
-    "path string, header long, page long, first long, start long, stop long, bit_offset long, order string"
+    "path string, header long, page long, first long, start long, stop long, bit_offset long, order string, mixed_rows long, leading_rows long"
 )
 
 # The decoder is the only Python code that runs in executors; shipping this
@@ -76,9 +77,11 @@ def _conform(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
 def plan_splits(paths: Iterator[pd.DataFrame], split_bytes: int):
     """mapInPandas body: cut each file into runs of data pages.
 
-    A run row is (path, header bytes, page bytes, first data page, start page,
-    stop page, page-bit offset, byte order); start -1 means the file is
-    decoded whole.  Only the header and metadata pages are read here.
+    A run row is (path, header bytes, page bytes, metadata pages, start page,
+    stop page, page-bit offset, byte order, rows of any mixed page, rows in the metadata pages);
+    start -1 means the file is decoded whole.  A mixed page that follows the header
+    counts as metadata here; every run but the first skips its rows.  Only the header
+    and metadata pages are read.
     """
     for batch in paths:
         rows = []
@@ -93,22 +96,26 @@ def plan_splits(paths: Iterator[pd.DataFrame], split_bytes: int):
                 compressed = bool(reader.compression)
                 bit_offset = 32 if reader.U64 else 16
                 order = reader.byte_order
+                mixed_rows = min(int(reader.row_count), int(getattr(reader, "_mix_page_row_count", 0) or 0))
                 reader.close()
-            if not page or compressed or page_type != DATA_PAGE or split_bytes <= 0:
-                rows.append((path, header, page, -1, -1, -1, bit_offset, order))
+            if not page or compressed or page_type not in (DATA_PAGE, MIXED_PAGE) or split_bytes <= 0:
+                rows.append((path, header, page, -1, -1, -1, bit_offset, order, 0, 0))
                 continue
-            first = (position - header) // page - 1
+            mixed = page_type == MIXED_PAGE
+            first = (position - header) // page - (not mixed)
             total = (size - header) // page
             per_task = max(1, split_bytes // page)
             rows += [
-                (path, header, page, first, a, min(a + per_task, total), bit_offset, order)
-                for a in range(first, total, per_task)
+                (path, header, page, first, a, min(a + per_task, total), bit_offset, order, mixed_rows,
+                 mixed_rows if mixed else 0)
+                for a in range(first, max(total, first + 1), per_task)
             ]
-        yield pd.DataFrame(rows, columns=["path", "header", "page", "first", "start", "stop", "bit_offset", "order"])
+        names = [field.split()[0] for field in SPLIT_SCHEMA.split(", ")]
+        yield pd.DataFrame(rows, columns=names)
 
 
-def _data_pages(run: bytes, page: int, bit_offset: int, order: str) -> tuple[bytes, int]:
-    """The run's data pages and their row count; pages of free space are skipped."""
+def _data_pages(run: bytes, page: int, bit_offset: int, order: str, mixed_rows: int) -> tuple[bytes, int]:
+    """The run's pages that hold rows, and their row count."""
     fmt = order + "H"
     kept, rows = [], 0
     for i in range(0, len(run) - page + 1, page):
@@ -117,8 +124,9 @@ def _data_pages(run: bytes, page: int, bit_offset: int, order: str) -> tuple[byt
         if page_type == DATA_PAGE:
             kept.append(block)
             rows += struct.unpack_from(fmt, block, bit_offset + 2)[0]
-        elif page_type != FREE_PAGE:
-            raise ValueError("metadata pages between data pages; decode this file whole (split_bytes=0)")
+        elif page_type == MIXED_PAGE:
+            kept.append(block)
+            rows += mixed_rows
     return b"".join(kept), rows
 
 
@@ -141,8 +149,12 @@ def decode_splits(splits: Iterator[pd.DataFrame], schema: T.StructType, encoding
                 prefix = handle.read(r.header + r.first * r.page)
                 handle.seek(r.header + r.start * r.page)
                 run = handle.read((r.stop - r.start) * r.page)
-            pages, left = _data_pages(run, r.page, r.bit_offset, r.order)
+            pages, left = _data_pages(run, r.page, r.bit_offset, r.order, r.mixed_rows)
             reader = pd.read_sas(io.BytesIO(prefix + pages), format="sas7bdat", encoding=encoding, iterator=True)
+            if r.start == r.first:
+                left += r.leading_rows
+            elif r.leading_rows:
+                reader.read(nrows=r.leading_rows)
             while left > 0:
                 chunk = reader.read(nrows=min(chunk_rows, left))
                 if len(chunk) == 0:

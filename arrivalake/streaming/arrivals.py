@@ -11,13 +11,12 @@ repeating rows.
   files and a replayed batch is not written twice.
 * ``start_port_month_counts`` keeps running counts per entry port and month in
   Spark's state store (no watermark: late rows are never dropped; the state
-  holds one row per port and month).  Each micro-batch's changed counts
-  replace those groups' rows in the result table (a keyed upsert into a small
-  bucketed table), so the table always holds one current row per group and a
+  holds one row per port and month).  Each micro-batch adds its changed counts
+  to a keyed result table, where they replace those groups' earlier counts; a
   replayed batch leaves the same content.
 * ``start_quality_monitor`` counts rows, missing and unknown ports and missing
-  gender per file date in each micro-batch and writes them to the batch's own
-  partition; the totals per file date are the sums over batches.
+  gender per file date in each micro-batch and keeps them by batch and file date
+  in a keyed table; the totals per file date are the sums over batches.
 """
 
 from __future__ import annotations
@@ -30,10 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 from arrivalake.operators.dimensions import broadcast_if_small
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW, IMMIGRATION
-from arrivalake.sources.lake import conform, read_upserted, scan_path, stream_written, upsert_rows
+from arrivalake.sources.keyed import KeyedTable
+from arrivalake.sources.lake import conform, scan_path, stream_written
 
-BATCH_COLUMN = "batch_id"
-PORT_MONTH_KEYS = ["entry_port_code", "entry_year", "entry_month"]
+PORT_MONTH_KEYS = ("entry_port_code", "entry_year", "entry_month")
 PORT_MONTH_SCHEMA = T.StructType(
     [
         T.StructField("entry_port_code", T.StringType(), True),
@@ -42,6 +41,11 @@ PORT_MONTH_SCHEMA = T.StructType(
         T.StructField("arrivals", T.LongType(), True),
     ]
 )
+QUALITY_COUNTS = ("rows", "null_port", "unknown_port", "null_gender")
+QUALITY_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("dtadfile", T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in QUALITY_COUNTS]
+)
 
 
 def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,25 +93,6 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return scan_path(spark, table, IMMIGRATION)
 
 
-def _batch_writer(path: str):
-    """foreachBatch function writing each micro-batch to its own partition.
-
-    Dynamic partition overwrite replaces only ``batch_id=<n>``, so a batch that
-    is replayed after a failure replaces its own earlier attempt.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
-
-    return write
-
-
 def port_month_counts(arrivals: DataFrame) -> DataFrame:
     """Running arrivals per (entry_port_code, entry_year, entry_month)."""
     return arrivals.groupBy("entry_port_code", "entry_year", "entry_month").agg(
@@ -115,6 +100,10 @@ def port_month_counts(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def port_month_table(result: str) -> KeyedTable:
+    return KeyedTable(result, PORT_MONTH_SCHEMA, PORT_MONTH_KEYS)
+
+
 def start_port_month_counts(
     spark: SparkSession,
     landing: str,
@@ -127,13 +116,7 @@ def start_port_month_counts(
     counts = port_month_counts(immigration_rows(arrival_stream(spark, landing, max_files_per_trigger)))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch more than once; keeping the (small) set
-        # of changed groups avoids re-running the stateful aggregation.
-        changed.persist()
-        try:
-            upsert_rows(spark, changed, result, PORT_MONTH_KEYS)
-        finally:
-            changed.unpersist()
+        port_month_table(result).upsert(changed)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
@@ -141,7 +124,7 @@ def start_port_month_counts(
 
 def read_port_month_counts(spark: SparkSession, result: str) -> DataFrame:
     """Current count per (entry_port_code, entry_year, entry_month)."""
-    return read_upserted(spark, result, PORT_MONTH_SCHEMA)
+    return port_month_table(result).read(spark)
 
 
 def file_date_quality(raw: DataFrame, port_codes: DataFrame) -> DataFrame:
@@ -158,6 +141,10 @@ def file_date_quality(raw: DataFrame, port_codes: DataFrame) -> DataFrame:
     )
 
 
+def quality_table(result: str) -> KeyedTable:
+    return KeyedTable(result, QUALITY_SCHEMA, ("batch_id", "dtadfile"))
+
+
 def start_quality_monitor(
     spark: SparkSession,
     landing: str,
@@ -173,10 +160,10 @@ def start_quality_monitor(
     the broadcast port code list.
     """
     stream = arrival_stream(spark, landing, max_files_per_trigger)
-    writer_fn = _batch_writer(result)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        writer_fn(file_date_quality(batch, port_codes), batch_id)
+        counts = file_date_quality(batch, port_codes).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        quality_table(result).upsert(counts)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     return _run(writer, available_now)
@@ -184,9 +171,7 @@ def start_quality_monitor(
 
 def read_quality_monitor(spark: SparkSession, result: str) -> DataFrame:
     """Totals per file date over all processed batches."""
-    batches = spark.read.schema(
-        "dtadfile string, rows bigint, null_port bigint, unknown_port bigint, null_gender bigint, batch_id bigint"
-    ).parquet(result)
+    batches = quality_table(result).read(spark)
     return batches.groupBy("dtadfile").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("rows", "null_port", "unknown_port", "null_gender")]
+        *[F.sum(c).cast("long").alias(c) for c in QUALITY_COUNTS]
     )

@@ -3,7 +3,9 @@
 Writes the uncompressed 32-bit little-endian layout: a 1,024-byte header, one
 metadata page (row size, column size, column text, column names, column
 attributes and one format subheader per column), then data pages of fixed-width
-rows: 8-byte doubles (NaN when missing) and space-padded UTF-8 strings.
+rows: 8-byte doubles (NaN when missing) and space-padded UTF-8 strings.  In layout
+``mixed`` the first rows share the metadata page; in layout ``interleaved`` a
+metadata page follows every second data page.
 """
 
 from __future__ import annotations
@@ -39,7 +41,11 @@ def _columns(df: pd.DataFrame):
     return cols, offset
 
 
-def _meta_page(cols, row_length: int, row_count: int) -> bytes:
+LAYOUTS = ("data", "mixed", "interleaved")
+
+
+def _meta_page(cols, row_length: int, row_count: int, mixed: bool) -> tuple[bytearray, int, int]:
+    """The metadata page, where its rows start, and how many it takes."""
     n = len(cols)
     names = b"".join(c[0].encode() for c in cols)
     text = bytearray(28) + names
@@ -70,14 +76,17 @@ def _meta_page(cols, row_length: int, row_count: int) -> bytes:
         subheaders.append(b"\xfe\xfb\xff\xff" + bytes(48))
     page = bytearray(PAGE_SIZE)
     count = len(subheaders)
-    struct.pack_into("<HHH", page, 16, 0, count, count)
-    data_at = PAGE_HEADER + 12 * count
+    rows_at = -(-(PAGE_HEADER + 12 * count) // 8) * 8
+    data_at = PAGE_SIZE - sum(map(len, subheaders))
+    held = min(row_count, (data_at - rows_at) // row_length) if mixed else 0
+    subheaders[0] = subheaders[0][:60] + struct.pack("<I", held) + subheaders[0][64:]
+    struct.pack_into("<HHH", page, 16, 0x0200 if mixed else 0, count + held, count)
     for i, sub in enumerate(subheaders):
         struct.pack_into("<IIBB", page, PAGE_HEADER + 12 * i, data_at, len(sub), 0, 0)
         page[data_at : data_at + len(sub)] = sub
         data_at += len(sub)
-    assert data_at <= PAGE_SIZE
-    return bytes(page)
+    assert rows_at + held * row_length <= PAGE_SIZE - sum(map(len, subheaders))
+    return page, rows_at, held
 
 
 def _row(values, cols, row_length: int) -> bytes:
@@ -92,7 +101,7 @@ def _row(values, cols, row_length: int) -> bytes:
     return bytes(out)
 
 
-def write_sas7bdat(path, df: pd.DataFrame) -> None:
+def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
     """Write ``df`` (numeric and text columns) as a SAS7BDAT file.
 
     ``path`` is a file name or a writable binary file object.
@@ -100,8 +109,13 @@ def write_sas7bdat(path, df: pd.DataFrame) -> None:
     cols, row_length = _columns(df)
     per_page = (PAGE_SIZE - PAGE_HEADER) // row_length
     rows = list(df.itertuples(index=False, name=None))
-    pages = [_meta_page(cols, row_length, len(rows))]
-    for start in range(0, len(rows), per_page):
+    first, rows_at, held = _meta_page(cols, row_length, len(rows), layout == "mixed")
+    for i, r in enumerate(rows[:held]):
+        first[rows_at + i * row_length : rows_at + (i + 1) * row_length] = _row(r, cols, row_length)
+    pages = [bytes(first)]
+    for start in range(held, len(rows), per_page):
+        if layout == "interleaved" and len(pages) % 3 == 0:
+            pages.append(bytes(PAGE_SIZE))
         chunk = rows[start : start + per_page]
         page = bytearray(PAGE_SIZE)
         struct.pack_into("<HHH", page, 16, 256, len(chunk), 0)

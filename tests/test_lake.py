@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from arrivalake import schemas
 from arrivalake.plans import build, quality, records, tables
 from arrivalake.plans.quality import QualityGateError
+from arrivalake.sources.keyed import KeyedTable
 from arrivalake.sources.lake import scan_table, table_path, write_lake_table
 
 
@@ -146,17 +148,57 @@ def test_overstay_rules(spark, scratch):
     assert got == {"B2": (5, 3, 1, 1, 1), None: (1, 0, 0, 0, 0)}
 
 
+COUNTS = "port string, month int, n bigint"
+
+
+def counts_table(spark, path, **options) -> KeyedTable:
+    return KeyedTable(path, spark.createDataFrame([], COUNTS).schema, ("port", "month"), **options)
+
+
+def contents(spark, table) -> Counter:
+    return Counter(map(tuple, table.read(spark).collect()))
+
+
 def test_keyed_upsert_replaces_rows_and_tolerates_replays(spark, scratch):
-    from arrivalake.sources.lake import read_upserted, upsert_rows
-
-    schema = "port string, month int, n bigint"
-    path = f"{scratch}/counts"
-    upsert_rows(spark, spark.createDataFrame([("A", 1, 1), (None, 1, 2), ("A", None, 3)], schema), path, ["port", "month"])
-    second = spark.createDataFrame([("A", 1, 5), (None, 1, 7)], schema)
-    upsert_rows(spark, second, path, ["port", "month"])
-    upsert_rows(spark, second, path, ["port", "month"])
-    got = Counter(tuple(r) for r in read_upserted(spark, path, spark.createDataFrame([], schema).schema).collect())
-    assert got == Counter([("A", 1, 5), (None, 1, 7), ("A", None, 3)])
+    table = counts_table(spark, f"{scratch}/counts")
+    assert contents(spark, table) == Counter()
+    table.upsert(spark.createDataFrame([("A", 1, 1), (None, 1, 2), ("A", None, 3)], COUNTS))
+    second = spark.createDataFrame([("A", 1, 5), (None, 1, 7)], COUNTS)
+    table.upsert(second)
+    table.upsert(second)
+    assert contents(spark, table) == Counter([("A", 1, 5), (None, 1, 7), ("A", None, 3)])
+
+
+def test_stopped_upsert_and_stopped_compaction_lose_nothing(spark, scratch):
+    table = counts_table(spark, f"{scratch}/counts")
+    table.upsert(spark.createDataFrame([("A", 1, 1), ("B", 1, 2)], COUNTS))
+    table.upsert(spark.createDataFrame([("A", 1, 5)], COUNTS))
+    expected = Counter([("A", 1, 5), ("B", 1, 2)])
+    for step in ("changes-00000003", "base-00000004"):
+        # What a job leaves that stops after some of its files were written.
+        spark.createDataFrame([("B", 1, 99, 9)], COUNTS + ", step_number bigint").write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+        ).parquet(f"{table.path}/{step}")
+        assert contents(spark, table) == expected
+    table.upsert(spark.createDataFrame([("C", 2, 4)], COUNTS))
+    assert contents(spark, table) == expected + Counter([("C", 2, 4)])
+
+
+def test_small_upserts_leave_the_base_alone_until_compaction(spark, scratch):
+    table = counts_table(spark, f"{scratch}/counts", compact_after=3)
+    for k in range(5):
+        table.upsert(spark.createDataFrame([("A", k % 2, k)], COUNTS))
+        assert sorted(name.split("-")[0] for name in os.listdir(table.path)).count("base") == (1 if k < 3 else 2)
+    assert contents(spark, table) == Counter([("A", 0, 4), ("A", 1, 3)])
+    assert len(table.replaced_steps(spark)) == 4
+
+
+def test_partitions_get_few_files(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/i94_arrivals.parquet").repartition(40)
+    build.load_arrivals(spark, raw, scratch)
+    build.refresh_arrivals(spark, raw.where("i94mon = 6"), scratch)
+    for folder, _, files in os.walk(f"{scratch}/immigration"):
+        assert len([f for f in files if f.endswith(".parquet")]) <= 2, folder
 
 
 def test_command_line_refresh_and_upsert(spark, sf001, scratch):

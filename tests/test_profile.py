@@ -114,3 +114,14 @@ def test_approximate_quartiles_rank_nan_above_every_number(spark):
     assert abs(no_nan.q50 - 50) <= 2 and abs(no_nan.q25 - 25) <= 2 and abs(no_nan.q75 - 75) <= 2
     only_nan = profile.numeric_summary(spark.createDataFrame([(nan,), (nan,)], "x double"), ["x"], 1000).first()
     assert only_nan.q50 != only_nan.q50
+
+
+def test_profile_covers_stored_columns_and_sparse_ones_are_left_out(spark, scratch):
+    rows = [(1.0, None, "x")] * 20 + [(2.0, "F", None)]
+    spark.createDataFrame(rows, "cicid double, gender string, added string").write.parquet(f"{scratch}/i94_arrivals.parquet")
+    nulls = {r.column_name: r.nulls for r in profiling.null_profile(spark, scratch).collect()}
+    assert nulls == {"cicid": 0, "gender": 20, "added": 1}
+    report = profiling.drop_sparse_columns(spark, scratch, table=f"{scratch}/reduced")
+    assert {r.column_name: r.kept for r in report.collect()} == {"cicid": True, "gender": False, "added": True}
+    reduced = spark.read.parquet(f"{scratch}/reduced")
+    assert reduced.columns == ["cicid", "added"] and reduced.count() == 21

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW
 from arrivalake.sources.sas import ingest_sas, sas_schema
-from sas_fixture import write_sas7bdat
+from sas_fixture import LAYOUTS, write_sas7bdat
 
 
 def test_files_decode_in_parallel_with_declared_schema(spark, scratch):
@@ -62,3 +63,14 @@ def test_large_file_is_decoded_in_page_runs_by_several_tasks(spark, scratch):
     expected = sorted((float(k), ["NYC", "LAX", None][k % 3], ["F", "M"][k % 2]) for k in range(n))
     assert sorted(tuple(r) for r in split.collect()) == expected
     assert sorted(tuple(r) for r in whole.collect()) == expected
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("n", [3, 30000])
+def test_page_layout_and_cuts_do_not_change_the_rows(spark, scratch, layout, n):
+    frame = pd.DataFrame({"cicid": [float(k) for k in range(n)], "i94port": [["NYC", "LAX", None][k % 3] for k in range(n)]})
+    write_sas7bdat(f"{scratch}/one.sas7bdat", frame, layout)
+    expected = [(float(k), ["NYC", "LAX", None][k % 3]) for k in range(n)]
+    for split_bytes in (0, 65536, 200000, 1 << 30):
+        rows = ingest_sas(spark, scratch, split_bytes=split_bytes).select("cicid", "i94port").collect()
+        assert sorted(map(tuple, rows)) == expected, split_bytes

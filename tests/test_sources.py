@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from arrivalake.operators.profile import category_counts, row_count
@@ -74,3 +75,10 @@ def test_sql_over_views_and_small_operators(spark):
     assert quality.check_not_null(df, "t", "t") == ("t", "not_null", 1, False)
     blank = spark.createDataFrame([("",)], "city string")
     assert quality.check_not_null(blank, "t", "city")[3] is True
+
+
+def test_parquet_input_without_a_declared_column_fails(spark, scratch):
+    spark.createDataFrame([("NYC", "New York")], "port_code string, town string").write.parquet(f"{scratch}/port_codes.parquet")
+    with pytest.raises(ValueError, match="has no column"):
+        RawSource(scratch).read(spark, "port_codes")
+    assert RawSource(scratch).read_stored(spark, "port_codes").columns == ["port_code", "town"]
