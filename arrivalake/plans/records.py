@@ -6,7 +6,7 @@ versions filed on a later date (for example once the departure is known).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,31 @@ def arrivals_latest_version(spark: SparkSession, source: str | RawSource, table:
     return read_current(spark, path)
 
 
+def history_table(path: str) -> KeyedTable:
+    """Every filed version of each arrival record; later files are added with ``upsert``."""
+    return KeyedTable(path, ARRIVALS_RAW, ("cicid", "dtadfile"), "dtadfile")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All versions with their number, the date each was replaced, and whether it is current.
+
+    On any day at most one version of a record holds: from its file date up to, but
+    not including, ``valid_to``.
+    """
+    in_order = Window.partitionBy("cicid").orderBy(F.col("dtadfile").asc_nulls_first())
+    following = F.lead("dtadfile").over(in_order)
+    return history_table(path).read(spark).select(
+        "*", F.row_number().over(in_order).alias("version"), following.alias("valid_to"), following.isNull().alias("is_current")
+    )
+
+
+def arrivals_history(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
+    """Add the raw arrival records to the history table and return it with validity dates."""
+    path = table or scratch_path(spark, "arrivals_history")
+    history_table(path).upsert(StarInputs(spark, source).raw("i94_arrivals"))
+    return read_history(spark, path)
+
+
 def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfile") -> DataFrame:
     """Keys occurring in two or more rows: rows, versions and exact repeats.
 
@@ -148,6 +173,11 @@ SELECT DISTINCT a.* FROM i94_arrivals a
 JOIN (SELECT cicid, max(dtadfile) AS latest FROM i94_arrivals GROUP BY cicid) m
   ON a.cicid = m.cicid AND a.dtadfile IS NOT DISTINCT FROM m.latest"""
 
+ARRIVALS_HISTORY_SQL = """
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(dtadfile) OVER w AS valid_to,
+       lead(dtadfile) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM i94_arrivals) WINDOW w AS (PARTITION BY cicid ORDER BY dtadfile NULLS FIRST)"""
+
 DUPLICATE_ARRIVAL_RECORDS_SQL = """
 WITH copies AS (SELECT *, count(*) AS copies FROM i94_arrivals GROUP BY ALL)
 SELECT cicid, CAST(sum(copies) AS BIGINT) AS rows,

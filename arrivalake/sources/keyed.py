@@ -84,11 +84,14 @@ class KeyedTable:
         if len(live) >= self.compact_after:
             self.compact(spark)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Let ``rows`` be the whole table; readers see either the old rows or these."""
+        self._write(rows.select(*self.schema.fieldNames()), "base", self._steps(rows.sparkSession)[2])
+
     def compact(self, spark: SparkSession) -> None:
         """Write the current rows as a new base, unless nothing changed since the last."""
-        live, _, number = self._steps(spark)
-        if len(live) > 1:
-            self._write(self.read(spark), "base", number)
+        if len(self._steps(spark)[0]) > 1:
+            self.replace(self.read(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key; a table that was never written is empty."""
