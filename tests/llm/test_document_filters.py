@@ -127,3 +127,35 @@ def test_corpus_pipeline_keeps_columns_between_stages(spark, sf001):
         docs = spark.createDataFrame(out.collect(), docs.schema)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.agg(F.sum("length")).first()[0] == packed.where("start = 0").agg(F.sum("doc_tokens")).first()[0]
+
+
+def plain_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_every_pair_of_similar_lines_is_found(spark):
+    """Made-up lines of 6 to 30 words from few words, each beside a version with up to a fifth of its words edited."""
+    rng = random.Random(11)
+    words = [f"w{k}" for k in range(60)]
+    lines = []
+    for _ in range(150):
+        line = rng.choices(words, k=rng.randint(6, 30))
+        edited = list(line)
+        for _ in range(rng.randint(1, max(1, len(line) // 5))):
+            at = rng.randrange(len(edited))
+            edited[at : at + 1] = rng.choice([[], ["new"], [edited[at], "new"]])
+        lines += [line, edited]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and plain_edits(a, b) <= max(len(a), len(b)) * (1 - 0.8):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    kept = {r["doc_id"] for r in drop_repeated_lines(docs).where("text != ''").collect()}
+    assert kept == set(group) and len(kept) < 200
