@@ -159,3 +159,15 @@ def test_every_pair_of_similar_lines_is_found(spark):
     docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
     kept = {r["doc_id"] for r in drop_repeated_lines(docs).where("text != ''").collect()}
     assert kept == set(group) and len(kept) < 200
+
+
+def test_which_lines_are_alike(spark):
+    """Each case is made up: its lines, and how many of them stay."""
+    cases = [
+        # Rows of one table: mostly bars, so the rows look alike as a whole; only the last two differ in a single cell.
+        (["| ab | cd | ef |", "| gh | ij | kl |", "| mn | op | qr |", "| st | uv | wx |", "| st | uv | yz |"], 4),
+    ]
+    rows = [(100 * k + i, line) for k, (lines, _) in enumerate(cases) for i, line in enumerate(lines)]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''")
+    found = Counter(r["doc_id"] // 100 for r in kept.collect())
+    assert [found[k] for k in range(len(cases))] == [n for _, n in cases]
