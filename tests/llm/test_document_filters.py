@@ -139,12 +139,12 @@ def plain_edits(a: list[str], b: list[str]) -> int:
 
 
 def test_every_pair_of_similar_lines_is_found(spark):
-    """Made-up lines of 6 to 30 words from few words, each beside a version with up to a fifth of its words edited."""
+    """Made-up lines of 5 to 30 words from few words, each beside a version with up to a fifth of its words edited."""
     rng = random.Random(11)
     words = [f"w{k}" for k in range(60)]
     lines = []
     for _ in range(150):
-        line = rng.choices(words, k=rng.randint(6, 30))
+        line = rng.choices(words, k=rng.randint(5, 30))
         edited = list(line)
         for _ in range(rng.randint(1, max(1, len(line) // 5))):
             at = rng.randrange(len(edited))
@@ -153,7 +153,7 @@ def test_every_pair_of_similar_lines_is_found(spark):
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            if group[i] != group[j] and plain_edits(a, b) <= max(len(a), len(b)) * (1 - 0.8):
+            if group[i] != group[j] and plain_edits(a, b) <= max(len(a), len(b)) // 5:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
@@ -166,6 +166,8 @@ def test_which_lines_are_alike(spark):
     cases = [
         # Rows of one table: mostly bars, so the rows look alike as a whole; only the last two differ in a single cell.
         (["| ab | cd | ef |", "| gh | ij | kl |", "| mn | op | qr |", "| st | uv | wx |", "| st | uv | yz |"], 4),
+        # One edit in five words is exactly 0.8; two are not enough.
+        (["five plain words stand here", "five plain words stand there", "five odd words lie here"], 2),
     ]
     rows = [(100 * k + i, line) for k, (lines, _) in enumerate(cases) for i, line in enumerate(lines)]
     kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''")
