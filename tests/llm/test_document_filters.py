@@ -93,7 +93,7 @@ def test_repeated_lines(spark):
     out = drop_repeated_lines(docs)
     assert out.columns == docs.columns
     assert sorted((r["doc_id"], r["text"] or "") for r in out.collect()) == sorted(
-        [(1, rows[0][1]), (2, f"{prose(7, 20)}\nYes."), (3, ""), (4, ""), (5, ""), (6, prose(8, 20)), (7, prose(9, 20)), (7, prose(9, 20))]
+        [(1, rows[0][1]), (2, prose(7, 20)), (3, ""), (4, ""), (5, ""), (6, prose(8, 20)), (7, prose(9, 20)), (7, prose(9, 20))]
     )
     assert out.where("doc_id = 4").first()["text"] is None
     assert drop_repeated_lines(docs.limit(0)).collect() == []
@@ -168,6 +168,8 @@ def test_which_lines_are_alike(spark):
         (["| ab | cd | ef |", "| gh | ij | kl |", "| mn | op | qr |", "| st | uv | wx |", "| st | uv | yz |"], 4),
         # One edit in five words is exactly 0.8; two are not enough.
         (["five plain words stand here", "five plain words stand there", "five odd words lie here"], 2),
+        # Short lines, and a sentence without spaces, are compared as a whole.
+        (["Read more", "read  more", "Read less", "今日はとても良い天気です。", "今日はとても良い天気です。"], 3),
     ]
     rows = [(100 * k + i, line) for k, (lines, _) in enumerate(cases) for i, line in enumerate(lines)]
     kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''")
