@@ -44,6 +44,17 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_id, fp, root) per row; ``root`` is the least fingerprint of its group, so ids may be null or repeat."""
+    marked = materialise(
+        docs.select("doc_id", F.xxhash64("text").alias("text_id"), simhash(F.col("text"), shingle_words).alias("fp")),
+        "fingerprints",
+    )
+    prints = marked.select("fp", F.col("fp").alias("id")).distinct()
+    found = components(close_pairs(prints, max_bits), "a", "b").withColumnRenamed("node", "fp")
+    return marked.join(found, "fp", "left").select("doc_id", "text_id", "fp", F.coalesce("component", "fp").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) per row: its SimHash and the least id of its group.
 
@@ -52,25 +63,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     before any pair is formed, so copies never multiply.  Null, empty and blank
     texts have fingerprint zero and are linked like any other.  Repeated rows
     are returned as often as they come; columns beside ``doc_id`` and ``text``
-    are ignored.
+    are ignored.  A group without any id has a null ``component_id``.
     """
-    marked = materialise(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("id"))
-    found = components(close_pairs(prints, max_bits), "a", "b")
-    groups = prints.join(found, prints["id"] == found["node"], "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id")
-    )
-    return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+    grouped = _grouped(docs, shingle_words, max_bits)
+    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "root").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep the document with the least id of every near-duplicate group, all columns unchanged.
 
-    Rows that repeat the kept ``doc_id`` are reduced to one.
+    A document without an id is kept if its group has no other.  Documents that
+    share an id but are no near duplicates all stay.  Rows that repeat the kept id
+    and text are reduced to one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
+    kept = _grouped(docs, shingle_words, max_bits).groupBy("root").agg(F.min(row).alias("row"))
+    kept = kept.select(F.col("row.doc_id").alias("_kept_doc"), F.col("row.text_id").alias("_kept_text"))
+    marked = docs.withColumn("_text_id", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_doc")) & (F.col("_text_id") == F.col("_kept_text"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_id"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_near_duplicate_groups(docs):
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_documents_with_null_or_shared_ids_stay(spark):
+    """Made-up rows: two unlike texts without an id, two unlike texts of one id, and a copy without an id."""
+    rows = [(None, prose(21, 50)), (None, prose(22, 50)), (7, prose(23, 50)), (7, prose(24, 50)), (None, prose(23, 50))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[:4])
+
+
 def test_repeated_lines(spark):
     long = prose(5, 60)
     edited = long.split()
