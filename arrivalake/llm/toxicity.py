@@ -23,7 +23,10 @@ from arrivalake.llm.common import read_table, worker_memory
 TRAIN_DOCUMENTS = 1_200
 #: Only labelled documents up to this length are learnt from.  Every text is scored whole.
 TRAIN_CHARS = 20_000
-LANDMARKS = 20
+#: Most landmark words; fewer are taken once every toxic document learnt from holds one.
+LANDMARKS = 60
+#: Toxic contexts in which a landmark occurs at least, and the similarity from which one landmark stands for another.
+LEAST_CONTEXTS, SAME_WORD = 3, 0.5
 #: Characters of a subsequence, and the discount for each character it spans.
 SUBSEQUENCE, DECAY = 3, 0.5
 #: Longer words are cut into overlapping parts of this length.
@@ -64,7 +67,7 @@ def _subsequences(s: np.ndarray, t: np.ndarray) -> np.ndarray:
 
 
 def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Normalised kernel of each word with each landmark, from 0 to 1, squared to favour close matches."""
+    """Normalised kernel of each word with each landmark, from 0 to 1, to the fourth power so that only close matches count."""
     out = np.zeros((len(words), len(landmarks)), np.float32)
     marks = _codes(landmarks, 1)
     own_marks = _subsequences(_codes(landmarks, 0), marks[:, None, :])[:, 0]
@@ -74,7 +77,7 @@ def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
         s = _codes([words[k] for k in part], 0)
         own = _subsequences(s, np.where(s == 0, np.uint32(1), s)[:, None, :])[:, 0]
         norm = np.sqrt(own[:, None] * own_marks)
-        out[part] = np.divide(_subsequences(s, marks[None]), norm, out=np.zeros_like(norm), where=norm > 0) ** 2
+        out[part] = np.divide(_subsequences(s, marks[None]), norm, out=np.zeros_like(norm), where=norm > 0) ** 4
     return out
 
 
@@ -158,7 +161,9 @@ class Model:
 
 
 def choose_landmarks(texts: list[list[str]], toxic: np.ndarray, count: int) -> list[str]:
-    """Words of toxic documents that are rare in others and unlike each other, those of most documents first.
+    """Words of toxic documents that are rare in others, until each toxic document that has such a word is covered.
+
+    The word that covers most further documents comes next.
 
     A word counts once for each token that it follows, so one document in many
     copies lends its words no weight.
@@ -171,13 +176,14 @@ def choose_landmarks(texts: list[list[str]], toxic: np.ndarray, count: int) -> l
                 if toxic[k]:
                     holders[part].add(k)
     bad, good = (Counter(part for _, part in pairs[label]) for label in (True, False))
-    least = max(2, 0.02 * toxic.sum())
-    telling = [w for w, n in bad.items() if len(w) > SUBSEQUENCE and n >= least and good[w] <= 0.1 * n]
+    telling = [w for w, n in bad.items() if len(w) > SUBSEQUENCE and n >= LEAST_CONTEXTS and good[w] <= 0.1 * n]
     telling = sorted(telling, key=lambda w: (-bad[w], w))[: 40 * count]
-    alike = similarity(telling, telling) > 0.1 if telling else np.zeros((0, 0), bool)
+    alike = similarity(telling, telling) > SAME_WORD if telling else np.zeros((0, 0), bool)
     chosen, covered, free = [], set(), np.ones(len(telling), bool)
     while free.any() and len(chosen) < count:
         best = max(np.flatnonzero(free), key=lambda k: (len(holders[telling[k]] - covered), bad[telling[k]]))
+        if holders[telling[best]] <= covered:
+            break
         chosen.append(telling[best])
         free &= ~alike[best]
         free[best] = False

@@ -15,7 +15,7 @@ from arrivalake.llm.mixing import mix, poisson_steps
 from arrivalake.llm.nearest_vectors import nearest_vectors
 from arrivalake.llm.sharding import assign_shards
 from arrivalake.llm.tokens import vocabulary
-from arrivalake.llm.toxicity import drop_toxic, train
+from arrivalake.llm.toxicity import choose_landmarks, drop_toxic, train
 
 TEXTS = [
     "Plain words, repeated words. And more", None, "", "  two  spaces \n\n and\ttabs ", "a... b ,c _. x's. y'll, 3.5,6", "É'S ok ñ ΟΔΟΣ",
@@ -151,3 +151,10 @@ def test_toxicity_is_learnt_and_sees_through_inserted_characters(spark):
     assert {900, 901} <= kept and len(kept & set(range(0, 300, 2))) < 10 and len(kept & set(range(1, 300, 2))) > 140
     assert drop_toxic(docs, labels.limit(0)).count() == docs.count()
     assert drop_toxic(docs.limit(0), labels).collect() == []
+
+
+def test_landmarks_cover_rare_insults_and_those_of_one_stem():
+    """Invented insults: two share a stem, and one occurs in only 3 of 203 toxic texts."""
+    insults = ["blockhead"] * 100 + ["blockfoot"] * 100 + ["dumbwit"] * 3
+    texts = [[f"w{k}", insult] for k, insult in enumerate(insults)] + [[f"w{k}", "plain"] for k in range(200)]
+    assert set(choose_landmarks(texts, np.arange(len(texts)) < len(insults), 20)) == {"blockhead", "blockfoot", "dumbwit"}
