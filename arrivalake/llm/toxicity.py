@@ -31,6 +31,8 @@ LEAST_CONTEXTS, SAME_WORD = 3, 0.5
 SUBSEQUENCE, DECAY = 3, 0.5
 #: Longer words are cut into overlapping parts of this length.
 WORD_CHARS = 24
+#: A word this similar to a landmark may be one in disguise, and one this similar is the same word.
+DISGUISED, CLOSE = 0.04, 0.9
 THRESHOLD = 0.7
 #: Log-odds per unit of the machine's margin.
 STEEPNESS = 3.0
@@ -38,6 +40,7 @@ STEEPNESS = 3.0
 MEMORY_WORDS = 600_000
 
 _EDGES = "\"'`.,;:!?()[]{}<>|*_-–—«»“”¿¡…"
+_MARKS = re.compile(r"[\W_]+")
 _SPELT = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\w)")
 
 
@@ -81,6 +84,27 @@ def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
     return out
 
 
+def matches(words: list[str], landmarks: list[str]) -> np.ndarray:
+    """Similarity of each word with each landmark, inserted characters seen through.
+
+    A word that is somewhat similar to a landmark is compared again without its marks
+    and without each one of its characters; if that gives a landmark, it counts as that word.
+    """
+    out = similarity(words, landmarks)
+    best = out.max(axis=1, initial=0)
+    again = np.flatnonzero((best >= DISGUISED) & (best < CLOSE))
+    bare = [[_MARKS.sub("", w), *(w[:k] + w[k + 1 :] for k in range(len(w)))] for w in (words[k] for k in again)]
+    if bare:
+        distinct = {word: k for k, word in enumerate(dict.fromkeys(word for b in bare for word in b))}
+        found = similarity(list(distinct), landmarks)
+        closest = found.max(axis=1)
+        for k, b in zip(again, bare):
+            hidden = max((distinct[word] for word in b), key=closest.__getitem__)
+            if closest[hidden] >= CLOSE:
+                out[k] = found[hidden]
+    return out
+
+
 def parts(token: str) -> list[str]:
     """A token without the marks around it, cut up if it is long."""
     word = token.strip(_EDGES)
@@ -112,7 +136,7 @@ class WordTable:
             raise IndexError("no room")
         cut = [parts(token) for token in new]
         distinct = {part: k for k, part in enumerate(dict.fromkeys(part for c in cut for part in c))}
-        found = similarity(list(distinct), self.landmarks)[[distinct[part] for c in cut for part in c]]
+        found = matches(list(distinct), self.landmarks)[[distinct[part] for c in cut for part in c]]
         sizes = np.array([len(c) for c in cut])
         first = len(self.place)
         self.rows[first : first + len(new)] = np.maximum.reduceat(found, np.cumsum(sizes) - sizes, axis=0)

@@ -145,6 +145,8 @@ def test_toxicity_is_learnt_and_sees_through_inserted_characters(spark):
     assert right.mean() > 0.95
     plain, gapped = model.score(["you sotal neril", "you block-head neril"])
     assert gapped > plain
+    disguised = ["block-head", "blockxhead", "bloc.khead", "dumbqwit", "dxumbwit", "b l o c k h e a d"]
+    assert plain < 0.7 <= min(model.score([f"you {word} neril" for word in disguised]))
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(k, int(k % 2 == 0)) for k in range(300)] + [(7777, 1), (901, None)], "doc_id long, toxic int")
     kept = {r["doc_id"] for r in drop_toxic(docs, labels).collect()}
