@@ -27,31 +27,41 @@ def scan_csv(
     schema: T.StructType | None = None,
     sep: str = ",",
     renames: dict[str, str] | None = None,
+    unparsed: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a CSV file (or folder) that has a header row.
 
     With ``schema``, columns are looked up by header name (after ``renames``
     maps header names to schema names) and cast to the declared types; values
     that do not parse become null instead of failing the job, and a column that
-    the file lacks fails it.  Headers may hold spaces and hyphens.  Without ``schema`` the types are inferred, which costs
-    an extra pass and is meant for exploration only.
+    the file lacks fails it.  ``unparsed`` names an added column that keeps the
+    original text of such values by column name.  Headers may hold spaces and hyphens.
+    Without ``schema`` the types are inferred, which costs an extra pass and is meant
+    for exploration only.  ``multiline`` allows line breaks inside quoted values; each
+    file is then read by one task.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
+    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", multiline)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.csv(path)
     by_target = {target: source for source, target in (renames or {}).items()}
     present = set(text.columns)
-    columns = []
+    columns, lost = [], []
     for fld in schema.fields:
-        source = by_target.get(fld.name, fld.name)
+        source = by_target.get(fld.name)
+        if source not in present:
+            source = fld.name
         if source in present:
-            value = text[source]
+            value = given = text[source]
             if not isinstance(fld.dataType, T.StringType):
-                value = value.try_cast(fld.dataType)
+                value = given.try_cast(fld.dataType)
+                lost.append(F.when(given.isNotNull() & value.isNull(), F.struct(F.lit(fld.name).alias("column"), given.alias("text"))))
             columns.append(value.alias(fld.name))
         else:
             raise ValueError(f"{path} has no column {source!r}")
+    if unparsed:
+        columns.append(F.map_from_entries(F.array_compact(F.array(*lost)) if lost else F.array().cast("array<struct<column:string,text:string>>")).alias(unparsed))
     return text.select(*columns)
 
 

@@ -9,8 +9,9 @@ task reads its run with one ranged read and decodes it in chunks with
 pages followed by the run's data pages.  A file holding a large share of
 all rows is therefore decoded by many tasks.  Rows that share a page with
 metadata belong to the first run, and pages without rows are passed over wherever
-they stand, so the way a file is cut never changes its rows.  Only compressed
-files are decoded whole by one task.  Files are opened through Arrow's file system layer (local, HDFS or
+they stand, so the way a file is cut never changes its rows.  A compressed file is cut
+likewise: each of its rows is packed on its own, so any page can be decoded once the
+metadata is known.  Files are opened through Arrow's file system layer (local, HDFS or
 object store); a task holds at most one run (``split_bytes``) and one decoded
 chunk (``chunk_rows``) in memory.
 """
@@ -36,9 +37,11 @@ DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
 DATA_PAGE = 0x0100
 # Page type of a page holding metadata and rows, and the bits of the page-type field.
 MIXED_PAGE = 0x0200
+# Page types of pages made of blocks; in a compressed file the rows are such blocks.
+BLOCK_PAGES = (0x0000, 0x4000)
 PAGE_TYPE_MASK = 0xF000 | 0x0F00
 SPLIT_SCHEMA = (
-    "path string, header long, page long, first long, start long, stop long, bit_offset long, order string, mixed_rows long, leading_rows long"
+    "path string, header long, page long, first long, start long, stop long, bit_offset long, order string, mixed_rows long, leading_rows long, compressed boolean"
 )
 
 # The decoder is the only Python code that runs in executors; shipping this
@@ -78,9 +81,10 @@ def plan_splits(paths: Iterator[pd.DataFrame], split_bytes: int):
     """mapInPandas body: cut each file into runs of data pages.
 
     A run row is (path, header bytes, page bytes, metadata pages, start page,
-    stop page, page-bit offset, byte order, rows of any mixed page, rows in the metadata pages);
-    start -1 means the file is decoded whole.  A mixed page that follows the header
-    counts as metadata here; every run but the first skips its rows.  Only the header
+    stop page, page-bit offset, byte order, rows of any mixed page, rows in the metadata pages,
+    whether rows are compressed); start -1 means the file is decoded whole.  A page of
+    metadata and rows that follows the header counts as metadata here; every run but the
+    first skips its rows.  Only the header
     and metadata pages are read.
     """
     for batch in paths:
@@ -97,24 +101,40 @@ def plan_splits(paths: Iterator[pd.DataFrame], split_bytes: int):
                 bit_offset = 32 if reader.U64 else 16
                 order = reader.byte_order
                 mixed_rows = min(int(reader.row_count), int(getattr(reader, "_mix_page_row_count", 0) or 0))
+                leading = mixed_rows if page_type == MIXED_PAGE else 0
+                if compressed:
+                    handle.seek(max(position - page, 0))
+                    leading = _packed_rows(handle.read(page), bit_offset, order)
                 reader.close()
-            if not page or compressed or page_type not in (DATA_PAGE, MIXED_PAGE) or split_bytes <= 0:
-                rows.append((path, header, page, -1, -1, -1, bit_offset, order, 0, 0))
+            known = BLOCK_PAGES if compressed else (DATA_PAGE, MIXED_PAGE)
+            if not page or page_type not in known or split_bytes <= 0:
+                rows.append((path, header, page, -1, -1, -1, bit_offset, order, 0, 0, compressed))
                 continue
-            mixed = page_type == MIXED_PAGE
+            mixed = page_type != DATA_PAGE
             first = (position - header) // page - (not mixed)
             total = (size - header) // page
             per_task = max(1, split_bytes // page)
             rows += [
-                (path, header, page, first, a, min(a + per_task, total), bit_offset, order, mixed_rows,
-                 mixed_rows if mixed else 0)
+                (path, header, page, first, a, min(a + per_task, total), bit_offset, order, mixed_rows, leading, compressed)
                 for a in range(first, max(total, first + 1), per_task)
             ]
         names = [field.split()[0] for field in SPLIT_SCHEMA.split(", ")]
         yield pd.DataFrame(rows, columns=names)
 
 
-def _data_pages(run: bytes, page: int, bit_offset: int, order: str, mixed_rows: int) -> tuple[bytes, int]:
+def _packed_rows(block: bytes, bit_offset: int, order: str) -> int:
+    """Rows on a page of a compressed file: its blocks that do not start with the mark of a metadata block."""
+    from pandas.io.sas.sas_constants import subheader_signature_to_index as metadata_marks
+
+    fmt, step, mark = (order + "QQBB", 24, 8) if bit_offset == 32 else (order + "IIBB", 12, 4)
+    rows = 0
+    for k in range(struct.unpack_from(order + "H", block, bit_offset + 4)[0]):
+        start, length, packing, kind = struct.unpack_from(fmt, block, bit_offset + 8 + k * step)
+        rows += length > 0 and packing in (0, 4) and kind == 1 and block[start : start + mark] not in metadata_marks
+    return rows
+
+
+def _data_pages(run: bytes, page: int, bit_offset: int, order: str, mixed_rows: int, compressed: bool) -> tuple[bytes, int]:
     """The run's pages that hold rows, and their row count."""
     fmt = order + "H"
     kept, rows = [], 0
@@ -127,6 +147,9 @@ def _data_pages(run: bytes, page: int, bit_offset: int, order: str, mixed_rows:
         elif page_type == MIXED_PAGE:
             kept.append(block)
             rows += mixed_rows
+        elif compressed and page_type in BLOCK_PAGES and (packed := _packed_rows(block, bit_offset, order)):
+            kept.append(block)
+            rows += packed
     return b"".join(kept), rows
 
 
@@ -149,7 +172,7 @@ def decode_splits(splits: Iterator[pd.DataFrame], schema: T.StructType, encoding
                 prefix = handle.read(r.header + r.first * r.page)
                 handle.seek(r.header + r.start * r.page)
                 run = handle.read((r.stop - r.start) * r.page)
-            pages, left = _data_pages(run, r.page, r.bit_offset, r.order, r.mixed_rows)
+            pages, left = _data_pages(run, r.page, r.bit_offset, r.order, r.mixed_rows, r.compressed)
             reader = pd.read_sas(io.BytesIO(prefix + pages), format="sas7bdat", encoding=encoding, iterator=True)
             if r.start == r.first:
                 left += r.leading_rows
@@ -186,7 +209,7 @@ def ingest_sas(
     """Rows of every SAS7BDAT file under ``location`` with the declared ``schema``.
 
     Columns are matched by name; a declared column missing from a file is
-    null, and blank strings and missing numbers are null.  Large uncompressed
+    null, and blank strings and missing numbers are null.  Large
     files are decoded in runs of about ``split_bytes`` by separate tasks.
     """
     files = list_sas_files(spark, location)

@@ -1,11 +1,12 @@
 """A minimal SAS7BDAT writer for test fixtures.
 
-Writes the uncompressed 32-bit little-endian layout: a 1,024-byte header, one
+Writes the 32-bit little-endian layout: a 1,024-byte header, one
 metadata page (row size, column size, column text, column names, column
 attributes and one format subheader per column), then data pages of fixed-width
 rows: 8-byte doubles (NaN when missing) and space-padded UTF-8 strings.  In layout
 ``mixed`` the first rows share the metadata page; in layout ``interleaved`` a
-metadata page follows every second data page.
+metadata page follows every second data page.  In layout ``compressed`` every row is a
+run-length packed block of its own, and the first rows share the metadata page.
 """
 
 from __future__ import annotations
@@ -26,6 +27,24 @@ MAGIC = (
 )
 
 
+def _packed(row: bytes) -> bytes:
+    """Run-length packing: runs of blanks or zero bytes are shortened, all else is copied."""
+    out, at = bytearray(), 0
+    while at < len(row):
+        run = 1
+        while run < 17 and row[at : at + run + 1] == row[at : at + 1] * (run + 1):
+            run += 1
+        if run > 1 and row[at] in b" \0":
+            out.append((0xE0 if row[at] == 32 else 0xF0) + run - 2)
+        else:
+            run = 1
+            while run < 16 and at + run < len(row) and row[at + run] not in b" \0":
+                run += 1
+            out += bytes([0x80 + run - 1]) + row[at : at + run]
+        at += run
+    return bytes(out)
+
+
 def _columns(df: pd.DataFrame):
     cols = []
     offset = 0
@@ -41,15 +60,32 @@ def _columns(df: pd.DataFrame):
     return cols, offset
 
 
-LAYOUTS = ("data", "mixed", "interleaved")
+LAYOUTS = ("data", "mixed", "interleaved", "compressed")
 
 
-def _meta_page(cols, row_length: int, row_count: int, mixed: bool) -> tuple[bytearray, int, int]:
-    """The metadata page, where its rows start, and how many it takes."""
+def _block_page(blocks: list[tuple[bytes, int, int]]) -> tuple[bytearray, int]:
+    """A page of as many (content, packing, kind) blocks as fit, and their number."""
+    page, end = bytearray(PAGE_SIZE), PAGE_SIZE
+    for i, (block, packing, kind) in enumerate(blocks):
+        if end - len(block) < PAGE_HEADER + 12 * (i + 1):
+            break
+        end -= len(block)
+        page[end : end + len(block)] = block
+        struct.pack_into("<IIBB", page, PAGE_HEADER + 12 * i, end, len(block), packing, kind)
+    else:
+        i = len(blocks)
+    struct.pack_into("<HHH", page, 16, 0, i, i)
+    return page, i
+
+
+def _metadata(cols, row_length: int, row_count: int, compressed: bool) -> list[bytes]:
+    """The metadata blocks, in order."""
     n = len(cols)
     names = b"".join(c[0].encode() for c in cols)
     text = bytearray(28) + names
     struct.pack_into("<H", text, 0, len(text))
+    if compressed:
+        text[12:20] = b"SASYZCRL"
     subheaders = []
     row_size = bytearray(480)
     row_size[0:4] = b"\xf7\xf7\xf7\xf7"
@@ -74,6 +110,12 @@ def _meta_page(cols, row_length: int, row_count: int, mixed: bool) -> tuple[byte
     subheaders.append(bytes(attr_sub))
     for _ in cols:
         subheaders.append(b"\xfe\xfb\xff\xff" + bytes(48))
+    return subheaders
+
+
+def _meta_page(cols, row_length: int, row_count: int, mixed: bool) -> tuple[bytearray, int, int]:
+    """The metadata page, where its rows start, and how many it takes."""
+    subheaders = _metadata(cols, row_length, row_count, False)
     page = bytearray(PAGE_SIZE)
     count = len(subheaders)
     rows_at = -(-(PAGE_HEADER + 12 * count) // 8) * 8
@@ -109,6 +151,18 @@ def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
     cols, row_length = _columns(df)
     per_page = (PAGE_SIZE - PAGE_HEADER) // row_length
     rows = list(df.itertuples(index=False, name=None))
+    if layout == "compressed":
+        blocks = [(block, 0, int(k in (2, 3, 4))) for k, block in enumerate(_metadata(cols, row_length, len(rows), True))]
+        for row in (_row(r, cols, row_length) for r in rows):
+            short = _packed(row)
+            blocks.append((short, 4, 1) if len(short) < row_length else (row, 0, 1))
+        pages = []
+        while blocks:
+            page, taken = _block_page(blocks)
+            pages.append(bytes(page))
+            blocks = blocks[taken:]
+        _save(path, pages)
+        return
     first, rows_at, held = _meta_page(cols, row_length, len(rows), layout == "mixed")
     for i, r in enumerate(rows[:held]):
         first[rows_at + i * row_length : rows_at + (i + 1) * row_length] = _row(r, cols, row_length)
@@ -122,6 +176,10 @@ def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
         for i, r in enumerate(chunk):
             page[PAGE_HEADER + i * row_length : PAGE_HEADER + (i + 1) * row_length] = _row(r, cols, row_length)
         pages.append(bytes(page))
+    _save(path, pages)
+
+
+def _save(path, pages: list[bytes]) -> None:
     header = bytearray(HEADER_SIZE)
     header[0 : len(MAGIC)] = MAGIC
     header[37] = 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arrivalake.operators.ranking import keep_group_max, top_k_by_rank
 from arrivalake.plans import star
@@ -128,3 +129,16 @@ def test_month_over_month_trend_crosses_years_and_gaps(spark, scratch):
     }
     shares = {(r.city, r.state, r.visa_category): r.share for r in reports.visa_mix_by_city(spark, scratch).collect()}
     assert shares == {("Austin", "TX", "business"): 1.0, ("Austin", None, "business"): 1.0}
+
+
+def test_temperature_range_includes_both_its_ends(spark):
+    """Made-up readings, one a month: the first and last date asked for count, the days beside them do not."""
+    months = ["2001-01-01", "2001-02-01", "2001-03-01", "2001-04-01"]
+    readings = spark.createDataFrame([(m, "Austin", float(10**k)) for k, m in enumerate(months)], "date string, city string, avg_temp double")
+    readings = readings.withColumn("date", F.col("date").cast("date"))
+    cities = spark.createDataFrame([("Austin", "TX", 3)], "city string, state string, arrivals long")
+    mean = lambda *dates: star.vs_temperature(cities, readings, *dates).first()["avg_temp"]
+    assert mean() == 1111 / 4
+    assert mean("2001-02-01", "2001-03-01") == 55 and mean("2001-02-02", "2001-03-31") == 100
+    assert mean("2001-02-01", None) == 370 and mean(None, "2001-02-28") == 5.5
+    assert mean("2001-05-01", None) is None

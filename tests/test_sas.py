@@ -43,7 +43,8 @@ def test_files_decode_in_parallel_with_declared_schema(spark, scratch):
     assert facts.where("entry_month IS NULL").count() == 0
 
 
-def test_large_file_is_decoded_in_page_runs_by_several_tasks(spark, scratch):
+@pytest.mark.parametrize("layout", ["data", "compressed"])
+def test_large_file_is_decoded_in_page_runs_by_several_tasks(spark, scratch, layout):
     from arrivalake.sources.sas import SPLIT_SCHEMA, list_sas_files, plan_splits
 
     n = 30000
@@ -52,9 +53,10 @@ def test_large_file_is_decoded_in_page_runs_by_several_tasks(spark, scratch):
             "cicid": [float(k) for k in range(n)],
             "i94port": [["NYC", "LAX", None][k % 3] for k in range(n)],
             "gender": [["F", "M"][k % 2] for k in range(n)],
+            "occup": ["a long text of its own" if k % 9 == 0 else None for k in range(n)],
         }
     )
-    write_sas7bdat(f"{scratch}/big.sas7bdat", frame)
+    write_sas7bdat(f"{scratch}/big.sas7bdat", frame, layout)
     runs = list_sas_files(spark, scratch).mapInPandas(lambda it: plan_splits(it, 65536), SPLIT_SCHEMA).collect()
     assert len(runs) > 3 and all(r.start >= 0 for r in runs)
     whole = ingest_sas(spark, scratch, split_bytes=1 << 40).select("cicid", "i94port", "gender")

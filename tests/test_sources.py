@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivalake.operators.profile import category_counts, row_count
-from arrivalake.plans import quality, tables
-from arrivalake.schemas import TEMPERATURE_RAW
+from arrivalake.plans import deliveries, quality, tables
+from arrivalake.schemas import AIRPORTS_RAW, TEMPERATURE_RAW
 from arrivalake.schemas import DEMOGRAPHICS_HEADERS
 from arrivalake.sources.raw import RawSource, read_raw, scan_csv, sql_over_views
 from sql_check import compare, duck_connection
@@ -82,3 +82,22 @@ def test_parquet_input_without_a_declared_column_fails(spark, scratch):
     with pytest.raises(ValueError, match="has no column"):
         RawSource(scratch).read(spark, "port_codes")
     assert RawSource(scratch).read_stored(spark, "port_codes").columns == ["port_code", "town"]
+
+
+def test_text_deliveries_keep_what_does_not_parse(spark, scratch):
+    """Made-up airports: odd text loads unchanged in any column order; values of a wrong type stay beside their row."""
+    names = ["NA", ' " quoted, twice ""', "line\nbreak", "  outer  ", "back\\slash", None]
+    heights = ["12", "12 ft", "", "1e3", "9999999999999999999", "-7"]
+    columns = [c for c in AIRPORTS_RAW.fieldNames() if c not in ("name", "elevation_ft", "ident")]
+    rows = [(h, k, *[None] * len(columns), n) for k, (n, h) in enumerate(zip(names, heights))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["elevation_ft", "ident", *columns, "name"]).replace("ident string", "ident int"))
+    _csv_writer(df).option("quoteAll", True).option("escape", '"').option("emptyValue", "").csv(f"{scratch}/airports")
+    table = deliveries.load_csv(spark, f"{scratch}/airports", f"{scratch}/table", AIRPORTS_RAW)
+    got = {int(r.ident): (r.name, r.elevation_ft, r[deliveries.UNPARSED]) for r in table.select("*").collect()}
+    lost = lambda text: {"elevation_ft": text}
+    expected = [12, None, None, None, None, -7]
+    kept = [{}, lost("12 ft"), {}, lost("1e3"), lost("9999999999999999999"), {}]
+    assert {k: (v[0], v[1], v[2]) for k, v in got.items()} == {k: (names[k], expected[k], kept[k]) for k in range(6)}
+    report = {r.column_name: tuple(r)[2:] for r in deliveries.parse_report(table, "airports").collect()}
+    assert report["elevation_ft"] == (6, 1, 3) and report["name"] == (6, 1, 0) and report["iso_region"] == (6, 6, 0)
+    assert len(report) == len(AIRPORTS_RAW)
