@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         build.refresh_arrivals(spark, _batch(spark, args), args.lake)
     elif args.command == "upsert":
-        records.upsert_latest(spark, _batch(spark, args), args.table)
+        records.upsert_latest(_batch(spark, args), args.table)
     return 0
 
 

@@ -11,7 +11,7 @@ from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.reports import count_by
 from arrivalake.plans.star import with_port, with_visa_category
 from arrivalake.session import scratch_path
-from arrivalake.sources.keyed import latest_versions
+from arrivalake.sources.batches import latest_versions
 from arrivalake.sources.lake import write_table
 from arrivalake.sources.raw import RawSource
 
@@ -148,16 +148,11 @@ CUBE_LEVELS = {
 }
 
 
-def arrivals_cube(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
-    """Arrivals and distinct records at every combination of time, place and visa level.
+CUBE_COLUMNS = ["entry_year", "entry_month", "state", "city", "visa_category"]
 
-    Rows are first combined per record and finest group, so the copies that the
-    subtotals need are made of far fewer rows where records repeat.
-    """
-    s = StarInputs(spark, source)
-    columns = ["entry_year", "entry_month", "state", "city", "visa_category"]
-    rows = with_visa_category(with_port(s.arrivals, s.ports), s.visa_types)
-    records = rows.groupBy(*columns, "cicid").agg(F.count(F.lit(1)).alias("n"))
+
+def subtotals(rows: DataFrame, *measures: Column) -> DataFrame:
+    """``measures`` at every combination of time, place and visa level; coarser levels leave their columns null."""
     time, place, visa = (levels.values() for levels in CUBE_LEVELS.values())
     sets = [[F.col(c) for c in t + p + v] for t in time for p in place for v in visa]
 
@@ -168,10 +163,20 @@ def arrivals_cube(spark: SparkSession, source: str | RawSource, table: str | Non
             out = F.when(F.grouping(keys[-1]) == 0, F.lit(label)).otherwise(out)
         return out.alias(name)
 
-    cube = records.groupingSets(sets, *columns).agg(
-        *map(level, CUBE_LEVELS), F.sum("n").cast("long").alias("arrivals"), F.count_distinct("cicid").alias("records")
-    )
-    return written(cube.select(*CUBE_LEVELS, *columns, "arrivals", "records"), table or scratch_path(spark, "arrivals_cube"))
+    return rows.groupingSets(sets, *CUBE_COLUMNS).agg(*map(level, CUBE_LEVELS), *measures)
+
+
+def arrivals_cube(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
+    """Arrivals and distinct records at every combination of time, place and visa level.
+
+    Rows are first combined per record and finest group, so the copies that the
+    subtotals need are made of far fewer rows where records repeat.
+    """
+    s = StarInputs(spark, source)
+    rows = with_visa_category(with_port(s.arrivals, s.ports), s.visa_types)
+    records = rows.groupBy(*CUBE_COLUMNS, "cicid").agg(F.count(F.lit(1)).alias("n"))
+    cube = subtotals(records, F.sum("n").cast("long").alias("arrivals"), F.count_distinct("cicid").alias("records"))
+    return written(cube.select(*CUBE_LEVELS, *CUBE_COLUMNS, "arrivals", "records"), table or scratch_path(spark, "arrivals_cube"))
 
 
 # Result SQL (DuckDB) for these jobs, over the raw inputs as views.

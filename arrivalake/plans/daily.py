@@ -1,4 +1,10 @@
-"""The daily run: newly filed records go into the current-records table, then the summary is renewed."""
+"""The daily run: newly filed records enter the current-records table and change the cube that analysts read.
+
+A batch changes only the cells that its records leave or enter: each record's earlier
+version is taken out of the counts and its new one put in.  No count is ever rebuilt
+from all records.  Both tables keep one partition per batch, so a batch that was stopped
+part way, or is applied again, replaces what it wrote.
+"""
 
 from __future__ import annotations
 
@@ -8,51 +14,98 @@ from pyspark.sql import types as T
 
 from arrivalake.functions.codes import int_code
 from arrivalake.plans import sql_blocks as _sql
+from arrivalake.plans.cities import CUBE_COLUMNS, CUBE_LEVELS, subtotals
 from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.quality import QualityGateError
-from arrivalake.plans.records import current_records
 from arrivalake.plans.star import with_port, with_visa_category
-from arrivalake.sources.keyed import KeyedTable
+from arrivalake.schemas import ARRIVALS_RAW
+from arrivalake.sources.batches import BATCH, latest_versions, read_batches, write_batch
 
-SUMMARY_KEYS = ("entry_year", "entry_month", "state", "city", "visa_category")
-SUMMARY_SCHEMA = T.StructType(
-    [T.StructField(c, T.IntegerType()) for c in SUMMARY_KEYS[:2]]
-    + [T.StructField(c, T.StringType()) for c in SUMMARY_KEYS[2:]]
-    + [T.StructField(c, T.LongType()) for c in ("arrivals", "departed")]
+CELL = [*CUBE_LEVELS, *CUBE_COLUMNS]
+COUNTS = ["arrivals_before", "arrivals_after", "departed_before", "departed_after"]
+CHANGES_SCHEMA = T.StructType(
+    [T.StructField(c, T.IntegerType() if c.startswith("entry_") else T.StringType()) for c in CELL]
+    + [T.StructField(c, T.LongType()) for c in COUNTS]
 )
+#: What the counts depend on.
+_COUNTED = ["cicid", "dtadfile", "i94yr", "i94mon", "i94port", "visatype", "depdate"]
 
 
-def summary_table(lake_root: str) -> KeyedTable:
-    return KeyedTable(f"{lake_root.rstrip('/')}/arrivals_summary", SUMMARY_SCHEMA, SUMMARY_KEYS)
+def _tables(lake_root: str) -> tuple[str, str]:
+    root = lake_root.rstrip("/")
+    return f"{root}/current_arrivals", f"{root}/arrivals_cube"
 
 
-def summarise(current: DataFrame, s: StarInputs) -> DataFrame:
-    """Current records and departures per entry month, port city and visa category."""
-    rows = current.select(
-        int_code("i94yr").alias("entry_year"), int_code("i94mon").alias("entry_month"),
-        F.col("i94port").alias("entry_port_code"), "visatype", F.col("depdate").isNotNull().cast("int").alias("left"),
-    )
-    return with_visa_category(with_port(rows, s.ports), s.visa_types).groupBy(*SUMMARY_KEYS).agg(
-        F.count(F.lit(1)).alias("arrivals"), F.sum("left").cast("long").alias("departed")
+def read_current_arrivals(spark: SparkSession, lake_root: str) -> DataFrame:
+    """One row per record id, its latest filed version."""
+    return latest_versions(read_batches(spark, _tables(lake_root)[0], ARRIVALS_RAW).drop(BATCH), ["cicid"], "dtadfile")
+
+
+def _moved(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Finest cells that the batch changes, with how many arrivals and departures they gain or lose."""
+    new = latest_versions(batch.select(_COUNTED), ["cicid"], "dtadfile")
+    held = earlier.select(_COUNTED).join(new.select(F.col("cicid").alias("id")), F.col("cicid").eqNullSafe(F.col("id")), "left_semi")
+    version = F.struct(F.col("dtadfile").isNotNull().alias("filed"), *[F.col(c) for c in _COUNTED if c != "cicid"])
+    both = held.select("cicid", version.alias("old"), version.alias("now")).union(
+        new.select("cicid", F.lit(None).cast(held.select(version.alias("v")).schema["v"].dataType), version)
     )
+    turned = both.groupBy("cicid").agg(F.max("old").alias("old"), F.max("now").alias("now")).where("NOT (old <=> now)")
+    signed = turned.select(F.explode(F.array(F.struct(F.lit(-1).alias("n"), F.col("old").alias("v")), F.struct(F.lit(1).alias("n"), F.col("now").alias("v")))).alias("m"))
+    return signed.where("m.v IS NOT NULL").select(
+        int_code("m.v.i94yr").alias("entry_year"), int_code("m.v.i94mon").alias("entry_month"),
+        F.col("m.v.i94port").alias("entry_port_code"), F.col("m.v.visatype").alias("visatype"),
+        F.col("m.n").alias("arrivals"), F.when(F.col("m.v.depdate").isNull(), 0).otherwise(F.col("m.n")).alias("departed"),
+    ).groupBy("entry_year", "entry_month", "entry_port_code", "visatype").agg(F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, lake_root: str, s: StarInputs) -> DataFrame:
-    """Take one batch of raw records into the lake; returns the new summary.
+def apply_batch(spark: SparkSession, batch: DataFrame, name: str, lake_root: str, s: StarInputs) -> None:
+    """Take one batch of raw records into the lake at ``lake_root``.
 
-    Fails, leaving the last summary in place, when the table is empty or an entry
-    port is null.  A batch that is repeated or was stopped part way changes nothing
-    when it is applied again.
+    Batches are applied in the order of their names.  Fails before anything is written
+    when an entry port is null, or when there would be no current record at all.
     """
-    table = current_records(f"{lake_root.rstrip('/')}/current_arrivals")
-    table.upsert(batch)
-    current = table.read(spark)
-    rows, without_port = current.agg(F.count(F.lit(1)), F.count_if(F.col("i94port").isNull())).first()
-    if not rows or without_port:
-        raise QualityGateError(f"current arrivals: {rows} rows, {without_port} without an entry port")
-    summary = summary_table(lake_root)
-    summary.replace(summarise(current, s))
-    return summary.read(spark)
+    records, cube = _tables(lake_root)
+    earlier = read_batches(spark, records, ARRIVALS_RAW).where(F.col(BATCH) < name)
+    rows, without_port = latest_versions(batch.select("cicid", "dtadfile", "i94port"), ["cicid"], "dtadfile").agg(
+        F.count(F.lit(1)), F.count_if(F.col("i94port").isNull())
+    ).first()
+    if without_port or not (rows or earlier.limit(1).count()):
+        raise QualityGateError(f"current arrivals: {rows} new rows, {without_port} without an entry port")
+    write_batch(batch.select(ARRIVALS_RAW.fieldNames()), records, name)
+
+    taken = read_batches(spark, records, ARRIVALS_RAW).where(F.col(BATCH) == name)
+    cells = with_visa_category(with_port(_moved(taken, earlier), s.ports), s.visa_types)
+    moved = subtotals(cells, F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
+    known = read_batches(spark, cube, CHANGES_SCHEMA).where(F.col(BATCH) < name)
+    nothing = F.lit(0).cast("long")
+    both = known.select(*CELL, F.struct(BATCH, "arrivals_after", "departed_after").alias("last"), nothing.alias("a"), nothing.alias("d"))
+    both = both.union(moved.select(*CELL, F.lit(None).cast(both.schema["last"].dataType), "arrivals", "departed"))
+    changed = both.groupBy(*CELL).agg(F.max("last").alias("last"), F.sum("a").alias("a"), F.sum("d").alias("d")).where("a != 0 OR d != 0")
+    before = {c: F.coalesce(F.col(f"last.{c}_after"), nothing) for c in ("arrivals", "departed")}
+    write_batch(
+        changed.select(
+            *CELL, before["arrivals"].alias(COUNTS[0]), (before["arrivals"] + F.col("a")).alias(COUNTS[1]),
+            before["departed"].alias(COUNTS[2]), (before["departed"] + F.col("d")).alias(COUNTS[3]),
+        ),
+        cube, name,
+    )
+
+
+def cube_changes(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every cell that a batch changed, with its counts before and after."""
+    return read_batches(spark, _tables(lake_root)[1], CHANGES_SCHEMA).select(BATCH, *CELL, *COUNTS)
+
+
+def read_cube(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Current records and departures of every cell that has any."""
+    newest = latest_versions(cube_changes(spark, lake_root), CELL, BATCH).where("arrivals_after > 0")
+    return newest.select(*CELL, F.col("arrivals_after").alias("arrivals"), F.col("departed_after").alias("departed"))
+
+
+def read_summary(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Current records and departures per entry month, port city and visa category."""
+    finest = " AND ".join(f"{level} = '{list(labels)[-1]}'" for level, labels in CUBE_LEVELS.items())
+    return read_cube(spark, lake_root).where(finest).drop(*CUBE_LEVELS)
 
 
 # Result SQL (DuckDB) for the summary after every record was taken in.

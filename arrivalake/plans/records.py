@@ -6,65 +6,57 @@ versions filed on a later date (for example once the departure is known).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrivalake.functions.codes import is_whole_int
+from arrivalake.functions.codes import int_code, is_whole_int
 from arrivalake.operators.dimensions import broadcast_if_small
+from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
+from arrivalake.plans.star import with_port
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW
 from arrivalake.session import scratch_path
-from arrivalake.sources.keyed import KeyedTable
+from arrivalake.sources.batches import latest_versions
 from arrivalake.sources.lake import scan_path, scan_table, write_lake_table, write_table
 from arrivalake.sources.raw import RawSource
 
 
-def current_records(
-    path: str, schema: T.StructType = ARRIVALS_RAW, key: str = "cicid", version: str = "dtadfile"
-) -> KeyedTable:
-    """The current-records table at ``path``: each record's latest filed version."""
-    return KeyedTable(path, schema, (key,), version)
-
-
-def upsert_latest(
-    spark: SparkSession, incoming: DataFrame, path: str, key: str = "cicid", version: str = "dtadfile"
-) -> None:
-    """Merge ``incoming`` into the current-records table; the latest version wins.
+def upsert_latest(incoming: DataFrame, path: str) -> None:
+    """Take ``incoming`` records into the current-records table at ``path``.
 
-    Only the batch's own rows are written.  Merging a batch again, or batches in
-    another order, leaves the same content.
+    Only the batch's own rows are written; readers pick each record's latest filed
+    version, so merging a batch again, or batches in another order, changes nothing.
     """
-    current_records(path, incoming.schema, key, version).upsert(incoming)
+    incoming.write.mode("append").parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType = ARRIVALS_RAW) -> DataFrame:
     """One row per record id, its latest filed version."""
-    return current_records(path, schema).read(spark)
+    return latest_versions(scan_path(spark, path, schema), ["cicid"], "dtadfile")
 
 
 def arrivals_latest_version(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
     """Upsert the raw arrival records into a current-records table and return it."""
     path = table or scratch_path(spark, "current_arrivals")
-    upsert_latest(spark, StarInputs(spark, source).raw("i94_arrivals"), path)
+    upsert_latest(StarInputs(spark, source).raw("i94_arrivals"), path)
     return read_current(spark, path)
 
 
-def history_table(path: str) -> KeyedTable:
-    """Every filed version of each arrival record; later files are added with ``upsert``."""
-    return KeyedTable(path, ARRIVALS_RAW, ("cicid", "dtadfile"), "dtadfile")
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """All versions with their number, the date each was replaced, and whether it is current.
+def read_history(spark: SparkSession, path: str, schema: T.StructType = ARRIVALS_RAW) -> DataFrame:
+    """All filed versions with their number, the date each was replaced, and whether it is current.
 
     On any day at most one version of a record holds: from its file date up to, but
-    not including, ``valid_to``.
+    not including, ``valid_to``.  ``schema`` may name fewer columns, ``cicid`` and
+    ``dtadfile`` among them; only those are read.
     """
     in_order = Window.partitionBy("cicid").orderBy(F.col("dtadfile").asc_nulls_first())
     following = F.lead("dtadfile").over(in_order)
-    return history_table(path).read(spark).select(
+    return latest_versions(scan_path(spark, path, schema), ["cicid", "dtadfile"], "dtadfile").select(
         "*", F.row_number().over(in_order).alias("version"), following.alias("valid_to"), following.isNull().alias("is_current")
     )
 
@@ -72,10 +64,56 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def arrivals_history(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
     """Add the raw arrival records to the history table and return it with validity dates."""
     path = table or scratch_path(spark, "arrivals_history")
-    history_table(path).upsert(StarInputs(spark, source).raw("i94_arrivals"))
+    upsert_latest(StarInputs(spark, source).raw("i94_arrivals"), path)
     return read_history(spark, path)
 
 
+def month_ends(first: date, months: int) -> list[date]:
+    """The last day of each of so many months."""
+    starts = [date(first.year + (first.month + k) // 12, (first.month + k) % 12 + 1, 1) for k in range(months)]
+    return [start - timedelta(days=1) for start in starts]
+
+
+#: Days of the report on past states: the last day of each month from January 2016 to June 2017.
+REPORT_DAYS = month_ends(date(2016, 1, 1), 18)
+
+
+def arrivals_as_of(
+    spark: SparkSession, source: str | RawSource, days: Sequence[date] = REPORT_DAYS, table: str | None = None
+) -> DataFrame:
+    """The monthly arrivals report per port city as it stood on each of ``days``.
+
+    Versions are counted by the stretch of report days on which they hold, and only
+    these counts are laid out day by day.  ``table`` is a history table; without one
+    it is written from the raw records first.
+    """
+    s = StarInputs(spark, source)
+    if table is None:
+        table = scratch_path(spark, "arrivals_history")
+        upsert_latest(s.raw("i94_arrivals"), table)
+    needed = ["cicid", "dtadfile", "i94yr", "i94mon", "i94port", "depdate"]
+    versions = read_history(spark, table, T.StructType([ARRIVALS_RAW[c] for c in needed]))
+    asked = sorted(set(days))
+    dates = F.array(*[F.lit(day.strftime("%Y%m%d")) for day in asked]).cast("array<string>")
+    before = lambda c: F.size(F.filter(dates, lambda day: day < F.col(c)))
+    counts = (
+        versions.select(
+            int_code("i94yr").alias("entry_year"), int_code("i94mon").alias("entry_month"), F.col("i94port").alias("entry_port_code"),
+            F.coalesce(before("dtadfile"), F.lit(0)).alias("first"),
+            F.when(F.col("valid_to").isNull(), len(asked)).otherwise(before("valid_to")).alias("end"),
+            F.col("depdate").isNotNull().cast("int").alias("left"),
+        )
+        .where("first < end")
+        .groupBy("entry_year", "entry_month", "entry_port_code", "first", "end")
+        .agg(F.count(F.lit(1)).alias("arrivals"), F.sum("left").alias("departed"))
+    )
+    by_day = counts.withColumn("day", F.explode(F.sequence("first", F.col("end") - 1)))
+    report_day = F.get(F.array(*[F.lit(day) for day in asked]).cast("array<date>"), F.col("day")).alias("report_day")
+    return with_port(by_day, s.ports).groupBy(report_day, "entry_year", "entry_month", "state", "city").agg(
+        F.sum("arrivals").cast("long").alias("arrivals"), F.sum("departed").cast("long").alias("departed")
+    )
+
+
 def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfile") -> DataFrame:
     """Keys occurring in two or more rows: rows, versions and exact repeats.
 
@@ -178,6 +216,16 @@ SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(dtadfile) OVER w
        lead(dtadfile) OVER w IS NULL AS is_current
 FROM (SELECT DISTINCT * FROM i94_arrivals) WINDOW w AS (PARTITION BY cicid ORDER BY dtadfile NULLS FIRST)"""
 
+ARRIVALS_AS_OF_SQL = f"""WITH {_sql.PORT_DIMENSION_SQL},
+history AS ({ARRIVALS_HISTORY_SQL}),
+days AS (SELECT CAST(unnest({[day.isoformat() for day in REPORT_DAYS]}) AS DATE) AS report_day)
+SELECT report_day, {_sql.int_code_sql('i94yr')} AS entry_year, {_sql.int_code_sql('i94mon')} AS entry_month, p.state, p.city,
+       count(*) AS arrivals, count(depdate) AS departed
+FROM days JOIN history ON coalesce(dtadfile, '') <= strftime(report_day, '%Y%m%d')
+                      AND (valid_to IS NULL OR valid_to > strftime(report_day, '%Y%m%d'))
+LEFT JOIN port p ON i94port = p.port_code
+GROUP BY ALL"""
+
 DUPLICATE_ARRIVAL_RECORDS_SQL = """
 WITH copies AS (SELECT *, count(*) AS copies FROM i94_arrivals GROUP BY ALL)
 SELECT cicid, CAST(sum(copies) AS BIGINT) AS rows,

@@ -17,7 +17,7 @@ from arrivalake.operators.ranking import keep_group_max, share_of_group, top_k_b
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.star import with_port, with_visa_category
-from arrivalake.sources.keyed import latest_versions
+from arrivalake.sources.batches import latest_versions
 from arrivalake.sources.raw import RawSource
 
 

@@ -11,12 +11,11 @@ repeating rows.
   files and a replayed batch is not written twice.
 * ``start_port_month_counts`` keeps running counts per entry port and month in
   Spark's state store (no watermark: late rows are never dropped; the state
-  holds one row per port and month).  Each micro-batch adds its changed counts
-  to a keyed result table, where they replace those groups' earlier counts; a
-  replayed batch leaves the same content.
+  holds one row per port and month).  Each micro-batch writes its changed counts
+  as a batch of the result table, and readers take each group's newest; a
+  replayed batch replaces its own rows.
 * ``start_quality_monitor`` counts rows, missing and unknown ports and missing
-  gender per file date in each micro-batch and keeps them by batch and file date
-  in a keyed table; the totals per file date are the sums over batches.
+  gender per file date in each micro-batch and keeps them by batch; the totals per file date are the sums over batches.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arrivalake.operators.dimensions import broadcast_if_small
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW, IMMIGRATION
-from arrivalake.sources.keyed import KeyedTable
+from arrivalake.sources.batches import BATCH, latest_versions, read_batches, write_batch
 from arrivalake.sources.lake import conform, scan_path, stream_written
 
 PORT_MONTH_KEYS = ("entry_port_code", "entry_year", "entry_month")
@@ -43,7 +42,7 @@ PORT_MONTH_SCHEMA = T.StructType(
 )
 QUALITY_COUNTS = ("rows", "null_port", "unknown_port", "null_gender")
 QUALITY_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("dtadfile", T.StringType())]
+    [T.StructField("dtadfile", T.StringType())]
     + [T.StructField(name, T.LongType()) for name in QUALITY_COUNTS]
 )
 
@@ -56,6 +55,11 @@ def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
+def batch_name(batch_id: int) -> str:
+    """Micro-batches in the order of their numbers."""
+    return f"{batch_id:012d}"
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -100,10 +104,6 @@ def port_month_counts(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def port_month_table(result: str) -> KeyedTable:
-    return KeyedTable(result, PORT_MONTH_SCHEMA, PORT_MONTH_KEYS)
-
-
 def start_port_month_counts(
     spark: SparkSession,
     landing: str,
@@ -116,7 +116,7 @@ def start_port_month_counts(
     counts = port_month_counts(immigration_rows(arrival_stream(spark, landing, max_files_per_trigger)))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        port_month_table(result).upsert(changed)
+        write_batch(changed, result, batch_name(batch_id))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, available_now)
@@ -124,7 +124,7 @@ def start_port_month_counts(
 
 def read_port_month_counts(spark: SparkSession, result: str) -> DataFrame:
     """Current count per (entry_port_code, entry_year, entry_month)."""
-    return port_month_table(result).read(spark)
+    return latest_versions(read_batches(spark, result, PORT_MONTH_SCHEMA), PORT_MONTH_KEYS, BATCH).drop(BATCH)
 
 
 def file_date_quality(raw: DataFrame, port_codes: DataFrame) -> DataFrame:
@@ -141,10 +141,6 @@ def file_date_quality(raw: DataFrame, port_codes: DataFrame) -> DataFrame:
     )
 
 
-def quality_table(result: str) -> KeyedTable:
-    return KeyedTable(result, QUALITY_SCHEMA, ("batch_id", "dtadfile"))
-
-
 def start_quality_monitor(
     spark: SparkSession,
     landing: str,
@@ -162,8 +158,7 @@ def start_quality_monitor(
     stream = arrival_stream(spark, landing, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = file_date_quality(batch, port_codes).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        quality_table(result).upsert(counts)
+        write_batch(file_date_quality(batch, port_codes), result, batch_name(batch_id))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     return _run(writer, available_now)
@@ -171,7 +166,7 @@ def start_quality_monitor(
 
 def read_quality_monitor(spark: SparkSession, result: str) -> DataFrame:
     """Totals per file date over all processed batches."""
-    batches = quality_table(result).read(spark)
+    batches = read_batches(spark, result, QUALITY_SCHEMA)
     return batches.groupBy("dtadfile").agg(
         *[F.sum(c).cast("long").alias(c) for c in QUALITY_COUNTS]
     )

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrivalake import schemas
-from arrivalake.plans import build, quality, records, tables
+from arrivalake.plans import build, daily, quality, records, tables
+from arrivalake.plans.inputs import StarInputs
 from arrivalake.plans.quality import QualityGateError
-from arrivalake.sources.keyed import KeyedTable
+from arrivalake.schemas import PORTS_RAW, VISA_TYPES_RAW
+from arrivalake.sources.batches import BATCH, latest_versions, read_batches, write_batch
 from arrivalake.sources.lake import scan_table, table_path, write_lake_table
 
 
@@ -42,11 +44,11 @@ def test_upsert_keeps_latest_version_and_is_repeatable(spark, scratch):
         {"cicid": 2.0, "dtadfile": None, "gender": "F"},
         {"cicid": 2.0, "dtadfile": "20160102", "gender": "M"},
     ])
-    records.upsert_latest(spark, first, path)
+    records.upsert_latest(first, path)
     later = raw_rows(spark, [{"cicid": 1.0, "dtadfile": "20160301", "depdate": 20500.0}])
-    records.upsert_latest(spark, later, path)
-    records.upsert_latest(spark, later, path)
-    records.upsert_latest(spark, first, path)
+    records.upsert_latest(later, path)
+    records.upsert_latest(later, path)
+    records.upsert_latest(first, path)
     got = sorted((r.cicid, r.dtadfile, r.depdate, r.gender) for r in records.read_current(spark, path).collect())
     assert got == [(1.0, "20160301", 20500.0, None), (2.0, "20160102", None, "M")]
 
@@ -151,46 +153,60 @@ def test_overstay_rules(spark, scratch):
 COUNTS = "port string, month int, n bigint"
 
 
-def counts_table(spark, path, **options) -> KeyedTable:
-    return KeyedTable(path, spark.createDataFrame([], COUNTS).schema, ("port", "month"), **options)
-
-
-def contents(spark, table) -> Counter:
-    return Counter(map(tuple, table.read(spark).collect()))
-
-
-def test_keyed_upsert_replaces_rows_and_tolerates_replays(spark, scratch):
-    table = counts_table(spark, f"{scratch}/counts")
-    assert contents(spark, table) == Counter()
-    table.upsert(spark.createDataFrame([("A", 1, 1), (None, 1, 2), ("A", None, 3)], COUNTS))
-    second = spark.createDataFrame([("A", 1, 5), (None, 1, 7)], COUNTS)
-    table.upsert(second)
-    table.upsert(second)
-    assert contents(spark, table) == Counter([("A", 1, 5), (None, 1, 7), ("A", None, 3)])
-
-
-def test_stopped_upsert_and_stopped_compaction_lose_nothing(spark, scratch):
-    table = counts_table(spark, f"{scratch}/counts")
-    table.upsert(spark.createDataFrame([("A", 1, 1), ("B", 1, 2)], COUNTS))
-    table.upsert(spark.createDataFrame([("A", 1, 5)], COUNTS))
-    expected = Counter([("A", 1, 5), ("B", 1, 2)])
-    for step in ("changes-00000003", "base-00000004"):
-        # What a job leaves that stops after some of its files were written.
-        spark.createDataFrame([("B", 1, 99, 9)], COUNTS + ", step_number bigint").write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-        ).parquet(f"{table.path}/{step}")
-        assert contents(spark, table) == expected
-    table.upsert(spark.createDataFrame([("C", 2, 4)], COUNTS))
-    assert contents(spark, table) == expected + Counter([("C", 2, 4)])
-
-
-def test_small_upserts_leave_the_base_alone_until_compaction(spark, scratch):
-    table = counts_table(spark, f"{scratch}/counts", compact_after=3)
-    for k in range(5):
-        table.upsert(spark.createDataFrame([("A", k % 2, k)], COUNTS))
-        assert sorted(name.split("-")[0] for name in os.listdir(table.path)).count("base") == (1 if k < 3 else 2)
-    assert contents(spark, table) == Counter([("A", 0, 4), ("A", 1, 3)])
-    assert len(table.replaced_steps(spark)) == 4
+def test_batches_replace_their_own_rows_and_the_newest_row_of_a_key_counts(spark, scratch):
+    path, schema = f"{scratch}/counts", spark.createDataFrame([], COUNTS).schema
+    latest = lambda: Counter(map(tuple, latest_versions(read_batches(spark, path, schema), ["port", "month"], BATCH).drop(BATCH).collect()))
+    assert latest() == Counter()
+    write_batch(spark.createDataFrame([("A", 1, 1), (None, 1, 2), ("A", None, 3)], COUNTS), path, "01")
+    # Made up: the first try of the second batch wrote other rows before it was stopped.
+    write_batch(spark.createDataFrame([("A", 1, 99), ("B", 9, 9)], COUNTS), path, "02")
+    for _ in range(2):
+        write_batch(spark.createDataFrame([("A", 1, 5), (None, 1, 7)], COUNTS), path, "02")
+    assert latest() == Counter([("A", 1, 5), (None, 1, 7), ("A", None, 3)])
+
+
+def cube_inputs(spark, scratch):
+    """Made-up records: three first filings, then corrections that change port, visa type and departure."""
+    spark.createDataFrame([("NYC", "New York", "NY"), ("LAX", "Los Angeles", "CA")], PORTS_RAW).write.parquet(f"{scratch}/port_codes.parquet")
+    spark.createDataFrame([("F1", "student")], VISA_TYPES_RAW).write.parquet(f"{scratch}/visa_types.parquet")
+    record = lambda cicid, filed, port, visa, left=None: {
+        "cicid": float(cicid), "i94yr": 2016.0, "i94mon": 4.0, "dtadfile": filed, "i94port": port, "visatype": visa, "depdate": left}
+    first = [record(1, "20160401", "NYC", "F1"), record(2, None, "NYC", "B2"), record(3, "20160402", "XXX", "B2")] * 2
+    second = [record(1, "20160501", "LAX", "F1", 20600.0), record(2, "20160501", "NYC", "B2"), record(3, "20160401", "LAX", "F1"), record(4, "20160502", "LAX", None)]
+    return raw_rows(spark, first), raw_rows(spark, second)
+
+
+def test_a_batch_changes_only_the_cells_its_records_leave_or_enter(spark, scratch):
+    first, second = cube_inputs(spark, scratch)
+    s, root = StarInputs(spark, scratch), f"{scratch}/lake"
+    summary = lambda: Counter(tuple(r)[2:] for r in daily.read_summary(spark, root).collect())
+    daily.apply_batch(spark, first, "1", root, s)
+    assert summary() == Counter([("NY", "New York", "student", 1, 0), ("NY", "New York", "other", 1, 0), (None, None, "other", 1, 0)])
+    expected = Counter([("CA", "Los Angeles", "student", 1, 1), ("NY", "New York", "other", 1, 0), (None, None, "other", 1, 0), ("CA", "Los Angeles", "other", 1, 0)])
+    # A run that stops after the records are written is simply run again, as is a batch that was finished.
+    write_batch(second, f"{root}/current_arrivals", "2")
+    for _ in range(2):
+        daily.apply_batch(spark, second, "2", root, s)
+        assert summary() == expected
+    daily.apply_batch(spark, first, "1", root, s)
+    assert summary() == expected and daily.read_current_arrivals(spark, root).count() == 4
+    changes = daily.cube_changes(spark, root).where("batch = '2' AND visa_level = 'all' AND time_level = 'all'").collect()
+    assert {(r.place_level, r.state, r.city): tuple(r)[-4:] for r in changes} == {
+        ("all", None, None): (3, 4, 0, 1), ("state", "NY", None): (2, 1, 0, 0), ("state", "CA", None): (0, 2, 0, 1),
+        ("city", "NY", "New York"): (2, 1, 0, 0), ("city", "CA", "Los Angeles"): (0, 2, 0, 1),
+    }
+
+
+def test_a_batch_without_entry_port_is_refused_whole(spark, scratch):
+    first, second = cube_inputs(spark, scratch)
+    s, root = StarInputs(spark, scratch), f"{scratch}/lake"
+    with pytest.raises(QualityGateError, match="0 new rows"):
+        daily.apply_batch(spark, first.limit(0), "0", root, s)
+    daily.apply_batch(spark, first, "1", root, s)
+    before = Counter(daily.cube_changes(spark, root).collect())
+    with pytest.raises(QualityGateError, match="1 without an entry port"):
+        daily.apply_batch(spark, second.union(raw_rows(spark, [{"cicid": 9.0}])), "2", root, s)
+    assert Counter(daily.cube_changes(spark, root).collect()) == before and daily.read_current_arrivals(spark, root).count() == 3
 
 
 def test_partitions_get_few_files(spark, sf001, scratch):
