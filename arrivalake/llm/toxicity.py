@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,10 @@ DISGUISED, CLOSE = 0.04, 0.9
 THRESHOLD = 0.7
 #: Log-odds per unit of the machine's margin.
 STEEPNESS = 3.0
+#: A smaller similarity counts as none.
+SLIGHT = 0.01
+#: Subsequences of words that are looked up at once.
+SUBSEQUENCES_AT_ONCE = 50_000
 #: Words remembered per worker process.
 MEMORY_WORDS = 600_000
 
@@ -44,44 +50,74 @@ _MARKS = re.compile(r"[\W_]+")
 _SPELT = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\w)")
 
 
-def _codes(words: list[str], pad: int) -> np.ndarray:
-    """Code points, one row a word, filled up with ``pad``; rows to compare need different pads."""
-    width = max(map(len, words), default=1) or 1
-    codes = np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
-    return np.where(codes == 0, np.uint32(pad), codes)
-
-
-def _subsequences(s: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """Discounted count of common subsequences of each row of ``s`` (n, a) with ``t`` (n or 1, m, b)."""
-    n, (m, b) = len(s), t.shape[1:]
-    gap = np.arange(b)[None, :] - np.arange(b)[:, None]
-    spread = np.where(gap > 0, DECAY ** (gap + 1.0), 0).astype(np.float32)
-    # shorter[k]: subsequences of k + 1 characters, by the place in ``t`` that comes next
-    shorter = [np.zeros((n, m, b), np.float32) for _ in range(SUBSEQUENCE - 1)]
-    total = np.zeros((n, m, b), np.float32)
-    for column in s.T:
-        match = (t == column[:, None, None]).astype(np.float32)
-        total += match * shorter[-1]
-        for k in range(SUBSEQUENCE - 2, -1, -1):
-            longer = match * shorter[k - 1] if k else match
-            shorter[k] *= np.float32(DECAY)
-            shorter[k] += (longer.reshape(-1, b) @ spread).reshape(n, m, b)
-    return total.sum(axis=2) * np.float32(DECAY**2)
+@lru_cache(maxsize=64)
+def _places(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every choice of ``SUBSEQUENCE`` places in a word of that size, and its discount for the characters it spans."""
+    places = np.array(list(combinations(range(size), SUBSEQUENCE)), dtype=np.int64).reshape(-1, SUBSEQUENCE)
+    return places, DECAY ** (places[:, -1] - places[:, 0] + 1.0)
+
+
+def _subsequences(words: list[str]) -> np.ndarray:
+    """A number for each subsequence of words of one size, one row a word."""
+    codes = np.array(words, dtype=f"U{len(words[0])}").view(np.uint32).reshape(len(words), -1).astype(np.int64)
+    chosen = codes[:, _places(len(words[0]))[0]]
+    return (chosen[..., 0] << 42) | (chosen[..., 1] << 21) | chosen[..., 2]
+
+
+def _norms(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Kernel of each word with itself: subsequences that occur at several places are added up first."""
+    order = np.argsort(keys, axis=1)
+    keys, weights = np.take_along_axis(keys, order, axis=1), weights[order]
+    new = np.ones(keys.shape, dtype=bool)
+    new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    sums = np.add.reduceat(weights.ravel(), np.flatnonzero(new.ravel()))
+    return np.add.reduceat(sums**2, np.concatenate([[0], np.cumsum(new.sum(axis=1))[:-1]]))
+
+
+class Landmarks:
+    """The subsequences of a few words with their discounts, to compare many words with them at once."""
+
+    def __init__(self, words: list[str]):
+        found = [np.zeros((3, 0))]
+        for k, word in enumerate(words):
+            if len(word) >= SUBSEQUENCE:
+                keys, weights = _subsequences([word])[0], _places(len(word))[1]
+                distinct, at = np.unique(keys, return_inverse=True)
+                found.append(np.stack([distinct.view(np.float64), np.full(len(distinct), k), np.bincount(at, weights)]))
+        keys, owners, weights = np.concatenate(found, axis=1)
+        self.keys, rows = np.unique(np.ascontiguousarray(keys).view(np.int64), return_inverse=True)
+        self.scaled = np.zeros((len(self.keys), len(words)), np.float32)
+        self.scaled[rows, owners.astype(int)] = weights
+        self.scaled /= np.maximum(np.linalg.norm(self.scaled, axis=0), 1e-30)
+
+    def similarity(self, words: list[str]) -> np.ndarray:
+        """Normalised kernel of each word with each landmark, from 0 to 1, to the fourth power so that only close matches count; under ``SLIGHT`` it is 0."""
+        out = np.zeros((len(words), self.scaled.shape[1]), np.float32)
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        for size in np.unique(sizes[sizes >= SUBSEQUENCE]) if len(self.keys) else ():
+            same, weights = np.flatnonzero(sizes == size), _places(size)[1]
+            step = max(1, SUBSEQUENCES_AT_ONCE // len(weights))
+            for part in (same[at : at + step] for at in range(0, len(same), step)):
+                keys = _subsequences([words[k] for k in part])
+                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+                row, place = np.nonzero(self.keys[at] == keys)
+                if len(row):
+                    some, row = np.unique(row, return_inverse=True)
+                    cells = row * len(self.keys) + at[some[row], place]
+                    mine = np.bincount(cells, weights[place], len(some) * len(self.keys)).astype(np.float32)
+                    shared = mine.reshape(len(some), -1) @ self.scaled
+                    # A word's norm is least when its subsequences are distinct; few words can then still be close.
+                    close = np.flatnonzero(shared.max(axis=1) >= SLIGHT**0.25 * np.linalg.norm(weights))
+                    if len(close):
+                        found = (shared[close] / np.sqrt(_norms(keys[some[close]], weights))[:, None]) ** 4
+                        out[part[some[close]]] = np.where(found >= SLIGHT, found, 0)
+        return out
 
 
 def similarity(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Normalised kernel of each word with each landmark, from 0 to 1, to the fourth power so that only close matches count."""
-    out = np.zeros((len(words), len(landmarks)), np.float32)
-    marks = _codes(landmarks, 1)
-    own_marks = _subsequences(_codes(landmarks, 0), marks[:, None, :])[:, 0]
-    order = sorted(range(len(words)), key=lambda k: len(words[k]))
-    for at in range(0, len(order), 512):
-        part = order[at : at + 512]
-        s = _codes([words[k] for k in part], 0)
-        own = _subsequences(s, np.where(s == 0, np.uint32(1), s)[:, None, :])[:, 0]
-        norm = np.sqrt(own[:, None] * own_marks)
-        out[part] = np.divide(_subsequences(s, marks[None]), norm, out=np.zeros_like(norm), where=norm > 0) ** 4
-    return out
+    """Similarity of each word with each landmark; many landmarks are taken some at a time."""
+    parts = [Landmarks(landmarks[at : at + LANDMARKS]).similarity(words) for at in range(0, len(landmarks), LANDMARKS)]
+    return np.concatenate(parts, axis=1) if parts else np.zeros((len(words), 0), np.float32)
 
 
 def matches(words: list[str], landmarks: list[str]) -> np.ndarray:
@@ -108,6 +144,8 @@ def matches(words: list[str], landmarks: list[str]) -> np.ndarray:
 def parts(token: str) -> list[str]:
     """A token without the marks around it, cut up if it is long."""
     word = token.strip(_EDGES)
+    if len(word) <= WORD_CHARS:
+        return [word]
     step = WORD_CHARS // 2
     return [word[k : k + WORD_CHARS] for k in range(0, max(1, len(word) - step), step)]
 
