@@ -34,8 +34,8 @@ PIECES_DDL = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, sequence_tokens long"
 )
 
-#: A stretch of a document's ids: (doc_id, all ids as bytes, start, end).
-Stretch = tuple[int, bytes, int, int]
+#: A stretch of a document's ids: (doc_id, all ids, start, end).
+Stretch = tuple[int, np.ndarray, int, int]
 
 
 def attention_cost(tokens: int) -> float:
@@ -50,7 +50,7 @@ def fill(stretches: list[Stretch], capacity: int, count: int) -> tuple[list[list
     room, cost = np.full(count, capacity), np.zeros(count)
     sequences: list[list[Stretch]] = [[] for _ in range(count)]
 
-    def put(at: int, doc: int, ids: bytes, start: int, end: int) -> None:
+    def put(at: int, doc: int, ids: np.ndarray, start: int, end: int) -> None:
         sequences[at].append((doc, ids, start, end))
         room[at] -= end - start
         cost[at] += attention_cost(end - start)
@@ -74,12 +74,12 @@ def fill(stretches: list[Stretch], capacity: int, count: int) -> tuple[list[list
     return sequences, left
 
 
-def _sequences(docs: Iterator[tuple[int, bytes]], capacity: int) -> Iterator[tuple[int, list[Stretch]]]:
+def _sequences(docs: Iterator[tuple[int, np.ndarray]], capacity: int) -> Iterator[tuple[int, list[Stretch]]]:
     """(tokens, stretches) of each sequence; the task's last few are cut to powers of two, so none needs padding."""
     held: list[Stretch] = []
     tokens = 0
     for doc, ids in docs:
-        end, start = len(ids) // 4, 0
+        end, start = len(ids), 0
         while end - start >= capacity:
             yield capacity, [(doc, ids, start, start + capacity)]
             start += capacity
@@ -109,25 +109,23 @@ def pack(
     alone.  Repeated rows are packed as often as they come; other columns than
     ``doc_id`` and ``text`` are ignored; an empty table gives no rows.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(vocabulary_path)
 
-        def documents() -> Iterator[tuple[int, bytes]]:
+        def documents() -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 64):
-                    part = batch.slice(at, 64)
-                    ids = encode(part.column(1).to_pylist())
-                    yield from zip(part.column(0).to_pylist(), (found + end for found in ids))
+                for at in range(0, batch.num_rows, 1024):
+                    part = batch.slice(at, 1024)
+                    ids = (np.append(found, encode.dtype.type(end_id)) for found in encode(part.column(1)))
+                    yield from zip(part.column(0).to_pylist(), ids)
 
         first = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         for number, (size, sequence) in enumerate(_sequences(documents(), capacity)):
             offset = 0
             for doc, ids, start, stop in sequence:
-                crc = crc32(memoryview(ids)[4 * start : 4 * stop])
-                rows.append((doc, start, stop - start, crc, len(ids) // 4, first + number, offset, size))
+                crc = crc32(ids[start:stop].astype("<u4"))
+                rows.append((doc, start, stop - start, crc, len(ids), first + number, offset, size))
                 offset += stop - start
             if len(rows) >= 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=PIECES)

@@ -103,19 +103,23 @@ class Code:
 
 
 def token_table(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
-    """(doc_id, ids) with the end id; ids are little-endian unsigned 32-bit integers."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+    """(doc_id, wide, ids) with the end id; ids are little-endian integers of two bytes, or four where ``wide``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(vocabulary_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = pa.array([found + end for found in encode(part.column(1).to_pylist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, 1024):
+                part, end = batch.slice(at, 1024), encode.dtype.type(end_id)
+                ids = pa.array([np.append(found, end).tobytes() for found in encode(part.column(1))], pa.binary())
+                wide = pa.array([encode.dtype.itemsize == 4] * len(ids))
+                yield pa.RecordBatch.from_arrays([part.column(0), wide, ids], ["doc_id", "wide", "ids"])
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    return texts.mapInArrow(run, "doc_id long, ids binary")
+    return texts.mapInArrow(run, "doc_id long, wide boolean, ids binary")
+
+
+def _ids(data, wide: bool) -> np.ndarray:
+    return np.frombuffer(data, dtype="<u4" if wide else "<u2")
 
 
 def id_counts(tokens: DataFrame) -> DataFrame:
@@ -124,15 +128,15 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+            for wide, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = np.bincount(_ids(ids.as_buffer(), wide))
                 if len(found) > len(counts):
                     counts = np.concatenate([counts, np.zeros(len(found) - len(counts), dtype=np.int64)])
                 counts[: len(found)] += found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["id", "n"])
 
-    return tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return tokens.select("wide", "ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id: int = END_ID) -> None:
@@ -156,19 +160,19 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
 
         task, start = TaskContext.get().partitionId(), 0
         docs: list[int] = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
-            bits, offsets = code.encode(np.frombuffer(b"".join(held), dtype="<u4"))
-            row = [[task], [start], [docs], [[len(ids) // 4 for ids in held]], [offsets], [bits]]
+            bits, offsets = code.encode(np.concatenate(held))
+            row = [[task], [start], [docs], [[len(ids) for ids in held]], [offsets], [bits]]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(row, _BLOCKS)], schema=_BLOCKS)
 
         size = 0
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, wide, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 docs.append(doc)
-                held.append(ids.as_py())
-                size += len(held[-1]) // 4
+                held.append(_ids(ids.as_py(), wide))
+                size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
                     start, size, docs, held = start + size, 0, [], []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -31,7 +32,6 @@ def docs(spark):
 
 def ids(name: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -82,6 +82,9 @@ def test_packing_covers_every_id_once(docs):
         assert end == size and size & (size - 1) == 0 and size <= 64
     lengths = {k: len(ids(packing.VOCABULARY, text)) + 1 for k, text in enumerate(TEXTS)}
     assert pieces == lengths | {0: 2 * lengths[0]}
+    for r in found:
+        known = [*ids(packing.VOCABULARY, TEXTS[r["doc_id"]]), packing.END_ID][r["start"] : r["start"] + r["length"]]
+        assert r["ids_crc32"] == crc32(np.array(known, dtype="<u4")) and r["doc_tokens"] == lengths[r["doc_id"]]
     assert packing.pack(docs.limit(0), vocabulary(packing.VOCABULARY)).collect() == []
 
 
