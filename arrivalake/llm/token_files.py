@@ -9,6 +9,7 @@ decoded side by side from one table, and any block can be read alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,11 @@ class Code:
         self.firsts = np.cumsum(spans) - spans  # each code, filled up with zero bits
         self.spans = spans
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The code's place for every run of ``MAX_BITS`` bits."""
+        return np.repeat(np.arange(len(self.ids)), self.spans)
+
     def encode(self, ids: np.ndarray) -> tuple[bytes, bytes]:
         """(bits, bit offset of every stretch) of a block."""
         of = np.zeros(int(self.ids.max()) + 1, dtype=np.int64)
@@ -87,7 +93,7 @@ class Code:
 
     def decode(self, bits: bytes, offsets: bytes, count: int) -> np.ndarray:
         """The ids of a block; all its stretches advance together, one id a step."""
-        table = np.repeat(np.arange(len(self.ids)), self.spans)
+        table = self.table
         data = np.frombuffer(bits + bytes(8), dtype=np.uint8).astype(np.int64)
         windows = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
         at = np.frombuffer(offsets, dtype="<u8").astype(np.int64)
@@ -128,11 +134,12 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for wide, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.bincount(_ids(ids.as_buffer(), wide))
-                if len(found) > len(counts):
-                    counts = np.concatenate([counts, np.zeros(len(found) - len(counts), dtype=np.int64)])
-                counts[: len(found)] += found
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                ids = np.concatenate([_ids(ids, wide) for wide, ids in zip(*[column.to_pylist() for column in part.columns])])
+                found = np.bincount(ids, minlength=len(counts))
+                found[: len(counts)] += counts
+                counts = found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["id", "n"])
 
