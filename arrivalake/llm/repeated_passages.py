@@ -1,9 +1,10 @@
 """Exact removal of byte passages that occur more than once in a corpus.
 
-Every window of ``PASSAGE`` bytes is represented by the least hash of the short
-grams inside it, so equal windows always share one.  Runs of windows with the same
-least hash are compared as a whole first; only runs that no other run equals, but
-that share their least hash with one, are compared window by window.
+Every window of ``PASSAGE`` bytes is told by the least hash of the short grams in it
+and where that gram lies, so equal windows always agree on both.  Neighbouring windows
+that share one gram form a run.  Runs whose gram is found nowhere else are done with.
+The others are compared as a whole, then in pieces, and only pieces that are still
+undecided are compared window by window.
 """
 
 from __future__ import annotations
@@ -18,16 +19,22 @@ from pyspark.sql import functions as F
 from arrivalake.llm.common import materialise, read_table
 
 PASSAGE = 400
-GRAM = 200
-#: Windows of one text that are held in memory at once.
+GRAM = 120
+#: Windows of one text that are held in memory at once, and the bits that hold a place among them.
 WINDOWS_AT_ONCE = 1 << 20
+_PLACE = np.uint64((1 << 21) - 1)
+#: Rows of a record batch.
+ROWS_AT_ONCE = 50_000
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_RUNS = "doc_id long, text_id long, least long, whole long, first long, last long, loops boolean"
-_WINDOWS = "doc_id long, text_id long, first long, hash long"
+#: A text, and in it some neighbouring windows (by their starts) and the gram they share.
+_WHERE = {"doc": pa.int64(), "text_id": pa.int64(), "at": pa.int32(), "first": pa.int32(), "last": pa.int32()}
+#: ``core`` is equal wherever two pieces can hold an equal window, ``whole`` where they hold the same windows.
+_PIECES = pa.schema({**_WHERE, "core": pa.int64(), "whole": pa.int64()})
+_PIECES_DDL = "doc long, text_id long, at int, first int, last int, core long, whole long"
 
 
 class Hashes:
@@ -47,6 +54,10 @@ class Hashes:
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         return mixed ^ (mixed >> np.uint64(32))
 
+    def windows(self, first: np.ndarray, last: np.ndarray, passage: int) -> np.ndarray:
+        """What identifies the windows that start from ``first`` to ``last``."""
+        return self.of(first, last + passage) ^ (last - first + 1).astype(np.uint64)
+
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """Least of every ``width`` neighbouring values."""
@@ -60,80 +71,137 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_runs(data: np.ndarray, passage: int, gram: int) -> tuple[np.ndarray, ...]:
-    """(least, whole, first, last, loops) of each run of windows with one least hash.
-
-    ``whole`` identifies the run's bytes.  ``loops`` marks runs whose least gram
-    occurs again in the text: only those can hold the same window twice.
-    """
+    """(at, first, last, core, whole) of each run of windows whose least gram is the one at ``at``."""
     hashes = Hashes(data)
     grams = hashes.of(slice(0, len(data) - gram + 1), slice(gram, len(data) + 1))
-    least = sliding_least(grams, passage - gram + 1)
+    # Of equal grams the first one counts: low bits hold the place.
+    least = sliding_least((grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), passage - gram + 1)
     first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     last = np.append(first[1:], len(least)) - 1
-    whole = hashes.of(first, last + passage) ^ (last - first + 1).astype(np.uint64)
-    known = np.zeros(1 << 16, dtype=bool)
-    known[least[first] & np.uint64(0xFFFF)] = True
-    likely, counts = np.unique(grams[known[grams & np.uint64(0xFFFF)]], return_counts=True)
-    return least[first], whole, first, last, np.isin(least[first], likely[counts > 1])
+    at = (least[first] & _PLACE).astype(np.int64)
+    return at, first, last, grams[at], hashes.windows(first, last, passage)
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
-def run_table(docs: DataFrame, passage: int, gram: int) -> DataFrame:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*[column.to_pylist() for column in batch.columns])
+
+
+def _piece_batches(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Record batches from (doc, text_id, and an array per further column)."""
+    held, rows = [], 0
+
+    def batch() -> pa.RecordBatch:
+        docs, text_ids, *columns = zip(*held)
+        sizes = [len(part) for part in columns[0]]
+        columns = [np.repeat(docs, sizes), np.repeat(text_ids, sizes), *map(np.concatenate, columns)]
+        columns = [c.view(np.int64) if c.dtype == np.uint64 else c for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECES)], schema=_PIECES)
+
+    for part in parts:
+        held.append(part)
+        rows += len(part[2])
+        if rows >= ROWS_AT_ONCE:
+            yield batch()
+            held, rows = [], 0
+    if held:
+        yield batch()
+
+
+def run_table(texts: DataFrame, passage: int, gram: int) -> DataFrame:
     """The window runs of every text."""
+    at_once = WINDOWS_AT_ONCE
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc, text_id, text in _rows(batches):
+            data = _bytes(text)
+            for start in range(0, len(data) - passage + 1, at_once):
+                *places, core, whole = window_runs(data[start : start + at_once + passage - 1], passage, gram)
+                yield doc, text_id, *[place + start for place in places], core, whole
+
+    return texts.select("doc", "text_id", "text").mapInArrow(lambda batches: _piece_batches(runs(batches)), _PIECES_DDL)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def excerpts(texts: DataFrame, runs: DataFrame, passage: int) -> DataFrame:
+    """The bytes of each run, with ``start``, their place in the text."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text_id, text in zip(*[column.to_pylist() for column in batch.columns]):
+            found = []
+            for doc, text_id, text, wanted in _rows([batch]):
                 data = _bytes(text)
-                for at in range(0, len(data) - passage + 1, WINDOWS_AT_ONCE):
-                    least, whole, first, last, loops = window_runs(data[at : at + WINDOWS_AT_ONCE + passage - 1], passage, gram)
-                    n = len(first)
-                    columns = [np.full(n, doc), np.full(n, text_id), least.view("<i8"), whole.view("<i8"), first + at, last + at, loops]
-                    names = ["doc_id", "text_id", "least", "whole", "first", "last", "loops"]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                for run in wanted:
+                    found.append((doc, text_id, *run.values(), run["first"], data[run["first"] : run["last"] + passage].tobytes()))
+            if found:
+                types = [*_WHERE.values(), pa.int32(), pa.binary()]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*found), types)]
+                yield pa.RecordBatch.from_arrays(columns, [*_WHERE, "start", "data"])
 
-    return docs.mapInArrow(run, _RUNS)
+    asked = runs.groupBy("doc", "text_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("runs"))
+    chosen = texts.join(materialise(asked, "asked-runs"), ["doc", "text_id"]).select("doc", "text_id", "text", "runs")
+    found = chosen.mapInArrow(cut, "doc long, text_id long, at int, first int, last int, start int, data binary")
+    # Rows that repeat an id and its text give each excerpt several times.
+    return found.dropDuplicates(["doc", "text_id", "first"])
 
 
-def repeated_stretches(docs: DataFrame, passage: int = PASSAGE, gram: int = GRAM) -> DataFrame:
-    """(doc_id, text_id, stretches): parts [first, end) of each text whose windows also start elsewhere."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), F.col("text").cast("string"))
-    runs = materialise(run_table(texts, passage, gram), "window-runs")
-    place = F.struct("doc_id", "text_id", "first", "last")
+def split_pieces(parts: DataFrame, passage: int, step: int) -> DataFrame:
+    """Cut runs or pieces into pieces of at most ``step`` windows, at fixed distances from their gram."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc, text_id, at, first, last, start, data in _rows(batches):
+            hashes = Hashes(np.frombuffer(data, dtype=np.uint8))
+            latest = at - np.arange((at - last) // step, (at - first) // step + 1) * step
+            earliest = latest - step + 1
+            begin, end = np.maximum(earliest, first), np.minimum(latest, last)
+            core = hashes.of(latest - start, earliest + passage - start)
+            yield doc, text_id, np.full(len(begin), at), begin, end, core, hashes.windows(begin - start, end - start, passage)
+
+    rows = parts.select(*_WHERE, "start", "data")
+    return rows.mapInArrow(lambda batches: _piece_batches(split(batches)), _PIECES_DDL)
+
+
+def shared_pieces(pieces: DataFrame, name: str) -> DataFrame:
+    """Pieces whose core another piece has too; only cores are shuffled to find them."""
+    pieces = materialise(pieces, name)
+    shared = pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    return materialise(pieces.join(materialise(shared, f"{name}-cores"), "core"), f"{name}-shared")
+
+
+def compare(pieces: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """(pieces that are repeated as a whole, one piece of each kind that may share single windows with another kind)."""
+    pieces = shared_pieces(pieces, name)
     kinds = materialise(
-        runs.groupBy("least", "whole").agg(F.count("*").alias("n"), F.min(place).alias("one"), F.max("loops").alias("loops")),
-        "run-kinds",
+        pieces.groupBy("core", "whole").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in _WHERE]), f"{name}-kinds"
     )
-    copied = runs.join(kinds.where("n > 1").select("least", "whole"), ["least", "whole"])
-    copied = copied.select("doc_id", "text_id", F.struct("first", (F.col("last") + passage).alias("end")).alias("stretch"))
+    repeated = pieces.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select(*_WHERE)
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    return repeated, kinds.join(mixed, "core").select(*_WHERE)
 
-    # One run of each kind is enough for the others to be compared with.
-    shared = kinds.groupBy("least").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops")).where("kinds > 1 or loops")
-    asked = kinds.join(shared.select("least"), "least").select("one.*").groupBy("doc_id", "text_id").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs")
-    )
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text_id, text, wanted in zip(*[column.to_pylist() for column in batch.columns]):
-                data = _bytes(text)
-                for run in wanted:
-                    first, last = run["first"], run["last"]
-                    starts = np.arange(last - first + 1)
-                    hashed = Hashes(data[first : last + passage]).of(starts, starts + passage)
-                    columns = [np.full(len(starts), doc), np.full(len(starts), text_id), starts + first, hashed.view("<i8")]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "text_id", "first", "hash"])
-
-    chosen = texts.dropDuplicates(["doc_id", "text_id"]).join(asked, ["doc_id", "text_id"])
-    single = materialise(chosen.mapInArrow(windows, _WINDOWS), "single-windows")
-    twice = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = single.join(twice, "hash").select(
-        "doc_id", "text_id", F.struct("first", (F.col("first") + passage).alias("end")).alias("stretch")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with the key of their stretches; texts without an id are told apart by their hash alone."""
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(
+        doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(0)).alias("doc"), F.xxhash64("text").alias("text_id"), F.col("text").cast("string")
     )
-    return copied.union(found).groupBy("doc_id", "text_id").agg(F.collect_list("stretch").alias("stretches"))
+
+
+def repeated_stretches(docs: DataFrame, passage: int = PASSAGE, gram: int = GRAM) -> DataFrame:
+    """(doc, text_id, stretches): parts [first, end) of each text whose windows also start elsewhere."""
+    texts, step = _keyed(docs), max(1, passage // 25)
+    repeated, open_runs = compare(run_table(texts, passage, gram), "window-runs")
+    runs = materialise(excerpts(texts, open_runs, passage), "run-bytes")
+    repeated_parts, open_parts = compare(split_pieces(runs, passage, step), "run-pieces")
+    within = runs.select("doc", "text_id", "at", "start", "data", F.col("last").alias("run_last"))
+    single = open_parts.join(within, ["doc", "text_id", "at"]).where("first >= start and last <= run_last")
+    repeated_windows = shared_pieces(split_pieces(single, passage, 1), "single-windows").select(*_WHERE)
+    stretch = F.struct("first", (F.col("last") + passage).alias("end"))
+    found = repeated.union(repeated_parts).union(repeated_windows)
+    return found.groupBy("doc", "text_id").agg(F.collect_set(stretch).alias("stretches"))
 
 
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, gram: int = GRAM) -> DataFrame:
@@ -141,29 +209,34 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, gram: int
 
     A byte goes if it lies in a string of ``passage`` bytes that starts anywhere
     else too, in the same text or another.  No occurrence is spared.  A null text
-    is empty, and texts shorter than ``passage`` stay whole.  Rows that repeat a
-    text are copies of each other, so both lose it.  Other columns are ignored.
+    is empty, and texts shorter than ``passage`` stay whole.  Very long texts are
+    read in parts and lose the same bytes as if read at once.  Rows that repeat a
+    text are copies of each other, so both lose it, with or without an id.  An
+    empty table gives an empty result.  Other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, stretches in zip(*[column.to_pylist() for column in batch.columns]):
+            for doc, text, stretches in _rows([batch]):
                 data = _bytes(text)
+                if not stretches:
+                    rows.append((doc, len(data), 0, 0, data.tobytes()))
+                    continue
                 steps = np.zeros(len(data) + 2, dtype=np.int64)
-                for stretch in stretches or []:
+                for stretch in stretches:
                     steps[stretch["first"] + 1] += 1
                     steps[stretch["end"] + 1] -= 1
                 gone = np.cumsum(steps)[:-1] > 0  # one place ahead, so that a span at the start has an edge
                 spans = int((gone[1:] & ~gone[:-1]).sum())
                 rows.append((doc, len(data), int(gone.sum()), spans, data[~gone[1:]].tobytes()))
             if rows:
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(["doc_id", "n_bytes", "n_removed", "n_spans", "kept"], row)) for row in rows]
-                )
+                types = [pa.int64()] * 4 + [pa.binary()]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), F.col("text").cast("string"))
-    joined = texts.join(repeated_stretches(docs, passage, gram), ["doc_id", "text_id"], "left").drop("text_id")
+    stretches = materialise(repeated_stretches(docs, passage, gram), "repeated-stretches")
+    joined = _keyed(docs).join(stretches, ["doc", "text_id"], "left").select("doc_id", "text", "stretches")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -124,6 +124,26 @@ def test_repeated_passages(spark, gram):
     assert remove_repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_repeated_passages_of_texts_without_an_id(spark):
+    text, other = prose(14, 40), prose(15, 40)
+    rows = [(None, text), (7, text), (None, other), (None, None), (0, other[:60]), (8, prose(16, 40))]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), passage=40, gram=10).collect()
+    lost = sorted((r["doc_id"] is None, r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in found)
+    whole = len(text)
+    expected = [(True, 0, whole, whole), (False, 7, whole, whole), (True, 0, len(other), 60), (True, 0, 0, 0)]
+    expected += [(False, 0, 60, 60), (False, 8, len(prose(16, 40)), 0)]
+    assert lost == sorted(expected)
+
+
+def test_repeated_passages_of_texts_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("arrivalake.llm.repeated_passages.WINDOWS_AT_ONCE", 64)
+    shared = prose(17, 60)
+    texts = [prose(18, 30) + shared + prose(19, 30), shared[5:] + prose(20, 30), "xy" * 150]
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), passage=40, gram=10)
+    lost = {r["doc_id"]: r["n_removed"] for r in found.collect()}
+    assert lost == {0: len(shared) - 5, 1: len(shared) - 5, 2: 300}
+
+
 def test_corpus_pipeline_keeps_columns_between_stages(spark, sf001):
     import corpus_pipeline
 
