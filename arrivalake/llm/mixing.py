@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrivalake.llm.common import materialise, read_table
+from arrivalake.llm.common import free_prefix, materialise, read_table
 
 SEED = 1_701
 #: Without given weights, a source's weight is its share of bytes to this power: small sources gain.
@@ -68,24 +68,26 @@ def mix(
 
     Sources reach their share of ``weights`` in bytes of text, of ``total_bytes``
     in all (default: as many as came in).  Rows that repeat a ``doc_id`` and
-    source get the same count.  A null source is a source of its own, which
+    source get the same count; documents without an id are told apart by their
+    texts.  A null source is a source of its own, which
     ``weights`` cannot name.  Null and empty texts count as one byte.  An empty
     table, or weights that name none of its sources, gives no rows.
     """
-    columns = docs.columns
+    columns, own = docs.columns, free_prefix(docs)
+    key = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]
     rates = materialise(source_rates(docs, weights, total_bytes), "source-rates")
     few = rates.count() <= BROADCAST_SOURCES
-    rates = rates.select(F.col("source").alias("_mix_source"), F.col("steps").alias("_mix_steps"))
+    rates = rates.select(F.col("source").alias(f"{own}source"), F.col("steps").alias(f"{own}steps"))
     rates = F.broadcast(rates) if few else rates
-    at = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    count = F.size(F.filter("_mix_steps", lambda step: step <= at))
+    at = F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    count = F.size(F.filter(f"{own}steps", lambda step: step <= at))
     return (
-        docs.join(rates, docs["source"].eqNullSafe(F.col("_mix_source")))
-        .withColumn("_mix_copies", count)
-        .where("_mix_copies > 0")
-        .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_copies")))
-        .select(*columns, F.xxhash64("doc_id", "_mix_copy", F.lit(seed + 1)).alias("_mix_order"))
-        .orderBy("_mix_order")
+        docs.join(rates, docs["source"].eqNullSafe(F.col(f"{own}source")))
+        .withColumn(f"{own}copies", count)
+        .where(F.col(f"{own}copies") > 0)
+        .withColumn(f"{own}copy", F.explode(F.sequence(F.lit(1), f"{own}copies")))
+        .select(*columns, F.xxhash64(*key, f"{own}copy", F.lit(seed + 1)).alias(f"{own}order"))
+        .orderBy(f"{own}order")
         .select(*columns)
     )
 

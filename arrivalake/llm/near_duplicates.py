@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrivalake.llm.common import materialise, read_table
+from arrivalake.llm.common import free_prefix, materialise, read_table
 from arrivalake.llm.components import components
 from arrivalake.llm.simhash import simhash
 
@@ -77,12 +77,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     share an id but are no near duplicates all stay.  Rows that repeat the kept id
     and text are reduced to one.
     """
+    own = free_prefix(docs)
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
     kept = _grouped(docs, shingle_words, max_bits).groupBy("root").agg(F.min(row).alias("row"))
-    kept = kept.select(F.col("row.doc_id").alias("_kept_doc"), F.col("row.text_id").alias("_kept_text"))
-    marked = docs.withColumn("_text_id", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_doc")) & (F.col("_text_id") == F.col("_kept_text"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_id"]).select(docs.columns)
+    kept = kept.select(F.col("row.doc_id").alias(f"{own}kept_doc"), F.col("row.text_id").alias(f"{own}kept_text"))
+    marked = docs.withColumn(f"{own}text_id", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{own}kept_doc")) & (F.col(f"{own}text_id") == F.col(f"{own}kept_text"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", f"{own}text_id"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from arrivalake.llm.fuzzy_lines import drop_repeated_lines
+from arrivalake.llm.mixing import mix
 from arrivalake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from arrivalake.llm.quality_rules import judge
 from arrivalake.llm.repeated_passages import remove_repeated_passages
@@ -144,6 +145,17 @@ def test_repeated_passages_of_texts_read_in_parts(spark, monkeypatch):
     assert lost == {0: len(shared) - 5, 1: len(shared) - 5, 2: 300}
 
 
+def test_stages_take_columns_named_like_their_helpers(spark):
+    names = ["_text_id", "_kept_doc", "_mix_source", "_cut_doc", "__doc", "_source", "_copies", "_lines"]
+    text = prose(21, 30)
+    rows = [(1, text, "s", *names), (2, text, "s", *names), (None, prose(22, 30), "s", *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted([rows[0], rows[2]], key=str)
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == {1: text, 2: "", None: rows[2][1]}
+    mixed = mix(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
+
+
 def test_corpus_pipeline_keeps_columns_between_stages(spark, sf001):
     import corpus_pipeline
 

@@ -53,6 +53,12 @@ def test_mix_reaches_weights_and_repeats_itself(spark, docs):
     assert mix(docs, {"absent": 1.0}).count() == 0 and mix(docs.limit(0)).count() == 0
 
 
+def test_mix_draws_documents_without_an_id_apart(spark):
+    docs = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("s").alias("source"))
+    copies = Counter(r["text"] for r in mix(docs).collect())
+    assert 200 < len(copies) < 300 and 300 < sum(copies.values()) < 500
+
+
 def test_shards_are_even_and_follow_the_mixture(spark, docs):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 3 == 0, "a").when(F.col("id") < 900, "b").alias("source"))
     out = assign_shards(rows, shards=4).join(rows, "doc_id").collect()
