@@ -166,16 +166,33 @@ def subtotals(rows: DataFrame, *measures: Column) -> DataFrame:
     return rows.groupingSets(sets, *CUBE_COLUMNS).agg(*map(level, CUBE_LEVELS), *measures)
 
 
+def finest_groups(s: StarInputs) -> DataFrame:
+    """Arrivals ``n`` per finest group of the cube, and ``alone``: its records that lie in no other.
+
+    The rest have a row for each record and group, with the record's ``id``.
+    """
+    # Records are brought together once, before the dimensions widen their rows.
+    together = s.arrivals.select("cicid", "entry_year", "entry_month", "entry_port_code", "visatype").repartition("cicid")
+    rows = with_visa_category(with_port(together, s.ports), s.visa_types)
+    records = rows.groupBy(*CUBE_COLUMNS, "cicid").agg(F.count(F.lit(1)).alias("n"))
+    alone = F.count(F.lit(1)).over(Window.partitionBy("cicid")) == 1
+    return (
+        records.withColumn("alone", alone & F.col("cicid").isNotNull())
+        .groupBy(*CUBE_COLUMNS, F.when(~F.col("alone"), F.col("cicid")).alias("id"))
+        .agg(F.sum("n").alias("n"), F.count_if("alone").alias("alone"))
+    )
+
+
 def arrivals_cube(spark: SparkSession, source: str | RawSource, table: str | None = None) -> DataFrame:
     """Arrivals and distinct records at every combination of time, place and visa level.
 
-    Rows are first combined per record and finest group, so the copies that the
-    subtotals need are made of far fewer rows where records repeat.
+    A record whose rows all lie in one finest group counts once at every level, so such
+    records are counted before the subtotals.  Only the ids of the others are carried
+    through them, to be told apart at each level.
     """
-    s = StarInputs(spark, source)
-    rows = with_visa_category(with_port(s.arrivals, s.ports), s.visa_types)
-    records = rows.groupBy(*CUBE_COLUMNS, "cicid").agg(F.count(F.lit(1)).alias("n"))
-    cube = subtotals(records, F.sum("n").cast("long").alias("arrivals"), F.count_distinct("cicid").alias("records"))
+    cube = subtotals(
+        finest_groups(StarInputs(spark, source)), F.sum("n").cast("long").alias("arrivals"), (F.sum("alone") + F.count_distinct("id")).alias("records")
+    )
     return written(cube.select(*CUBE_LEVELS, *CUBE_COLUMNS, "arrivals", "records"), table or scratch_path(spark, "arrivals_cube"))
 
 
