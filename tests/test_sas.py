@@ -11,6 +11,14 @@ from arrivalake.sources.sas import ingest_sas, sas_schema
 from sas_fixture import LAYOUTS, write_sas7bdat
 
 
+def test_small_files_share_tasks():
+    from arrivalake.sources.sas import _tasks
+
+    mb = 1024 * 1024
+    assert _tasks(60_000, 60_000 * mb, 128 * mb, 8) == 469
+    assert _tasks(3, 3 * mb, 128 * mb, 8) == 3 and _tasks(0, 0, 128 * mb, 8) == 1 and _tasks(500, mb, 0, 8) == 500
+
+
 def test_files_decode_in_parallel_with_declared_schema(spark, scratch):
     expected = []
     for i in range(4):
