@@ -11,9 +11,9 @@ run-length packed block of its own, and the first rows share the metadata page.
 
 from __future__ import annotations
 
-import math
 import struct
 
+import numpy as np
 import pandas as pd
 
 HEADER_SIZE = 1024
@@ -54,7 +54,7 @@ def _columns(df: pd.DataFrame):
             cols.append((name, 1, offset, 8))
             offset += 8
         else:
-            width = max([len(str(v).encode()) for v in series if v is not None and v == v] + [1])
+            width = max([len(str(v).encode()) for v in series.unique() if v is not None and v == v] + [1])
             cols.append((name, 2, offset, width))
             offset += width
     return cols, offset
@@ -131,16 +131,20 @@ def _meta_page(cols, row_length: int, row_count: int, mixed: bool) -> tuple[byte
     return page, rows_at, held
 
 
-def _row(values, cols, row_length: int) -> bytes:
-    out = bytearray(row_length)
-    for v, (_, ctype, offset, width) in zip(values, cols):
+def _row_table(df: pd.DataFrame, cols, row_length: int) -> np.ndarray:
+    """The bytes of all rows, one line a row; a text column's distinct values are encoded once."""
+    out = np.empty((len(df), row_length), np.uint8)
+    for k, (_, ctype, offset, width) in enumerate(cols):
+        series = df.iloc[:, k]
         if ctype == 1:
-            x = float("nan") if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
-            struct.pack_into("<d", out, offset, x)
+            numbers = series.to_numpy(dtype="<f8", na_value=np.nan)
+            out[:, offset : offset + width] = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8)
         else:
-            raw = b"" if v is None or v != v else str(v).encode()
-            out[offset : offset + width] = raw.ljust(width, b" ")
-    return bytes(out)
+            # Missing values have the code -1: the blank line at the end.
+            codes, values = pd.factorize(series)
+            lines = b"".join([*(str(v).encode().ljust(width, b" ") for v in values), b" " * width])
+            out[:, offset : offset + width] = np.frombuffer(lines, np.uint8).reshape(-1, width)[codes]
+    return out
 
 
 def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
@@ -150,10 +154,10 @@ def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
     """
     cols, row_length = _columns(df)
     per_page = (PAGE_SIZE - PAGE_HEADER) // row_length
-    rows = list(df.itertuples(index=False, name=None))
+    rows = _row_table(df, cols, row_length)
     if layout == "compressed":
         blocks = [(block, 0, int(k in (2, 3, 4))) for k, block in enumerate(_metadata(cols, row_length, len(rows), True))]
-        for row in (_row(r, cols, row_length) for r in rows):
+        for row in map(bytes, rows):
             short = _packed(row)
             blocks.append((short, 4, 1) if len(short) < row_length else (row, 0, 1))
         pages = []
@@ -164,8 +168,7 @@ def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
         _save(path, pages)
         return
     first, rows_at, held = _meta_page(cols, row_length, len(rows), layout == "mixed")
-    for i, r in enumerate(rows[:held]):
-        first[rows_at + i * row_length : rows_at + (i + 1) * row_length] = _row(r, cols, row_length)
+    first[rows_at : rows_at + held * row_length] = rows[:held].tobytes()
     pages = [bytes(first)]
     for start in range(held, len(rows), per_page):
         if layout == "interleaved" and len(pages) % 3 == 0:
@@ -173,8 +176,7 @@ def write_sas7bdat(path, df: pd.DataFrame, layout: str = "data") -> None:
         chunk = rows[start : start + per_page]
         page = bytearray(PAGE_SIZE)
         struct.pack_into("<HHH", page, 16, 256, len(chunk), 0)
-        for i, r in enumerate(chunk):
-            page[PAGE_HEADER + i * row_length : PAGE_HEADER + (i + 1) * row_length] = _row(r, cols, row_length)
+        page[PAGE_HEADER : PAGE_HEADER + len(chunk) * row_length] = chunk.tobytes()
         pages.append(bytes(page))
     _save(path, pages)
 
