@@ -35,15 +35,17 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(stored).parquet(path) if fs.exists(root) else spark.createDataFrame([], stored)
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_versions(df: DataFrame, keys: Sequence[str], version: str, together: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the greatest ``version`` (null ranks lowest).
 
     ``max`` over a struct led by the version picks the row, so the choice is
-    deterministic (ties fall to the greatest remaining columns), independent of
-    input order, and partially aggregated before the shuffle: a key with very
-    many versions is reduced on every executor first.
+    deterministic (ties fall to the greatest remaining columns) and independent of
+    input order.  Rows are shuffled by key as they are and sorted once, after it: few
+    keys have several versions, so sorting whole input splits to combine them first
+    would only spill.  ``together`` names the keys to shuffle by, where a later step
+    needs the rows of several keys in one place.
     """
     others = [c for c in df.columns if c not in (*keys, version)]
     best = F.max(F.struct(F.col(version).isNotNull().alias("__has"), F.col(version), *[F.col(c) for c in others]))
-    grouped = df.groupBy(*keys).agg(best.alias("__best"))
+    grouped = df.repartition(*(together or keys)).groupBy(*keys).agg(best.alias("__best"))
     return grouped.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
