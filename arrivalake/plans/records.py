@@ -54,10 +54,12 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType = ARRIVALS
     not including, ``valid_to``.  ``schema`` may name fewer columns, ``cicid`` and
     ``dtadfile`` among them; only those are read.
     """
-    in_order = Window.partitionBy("cicid").orderBy(F.col("dtadfile").asc_nulls_first())
+    # Shuffled once, by a hash of the record id, which serves both steps.
+    in_order = Window.partitionBy("__at", "cicid").orderBy(F.col("dtadfile").asc_nulls_first())
     following = F.lead("dtadfile").over(in_order)
-    return latest_versions(scan_path(spark, path, schema), ["cicid", "dtadfile"], "dtadfile").select(
-        "*", F.row_number().over(in_order).alias("version"), following.alias("valid_to"), following.isNull().alias("is_current")
+    filed = scan_path(spark, path, schema).withColumn("__at", F.xxhash64("cicid"))
+    return latest_versions(filed, ["__at", "cicid", "dtadfile"], "dtadfile", together=["__at"]).select(
+        *schema.fieldNames(), F.row_number().over(in_order).alias("version"), following.alias("valid_to"), following.isNull().alias("is_current")
     )
 
 
