@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arrivalake.functions.codes import int_code, is_whole_int
+from arrivalake.functions.codes import fingerprint, int_code, is_whole_int
 from arrivalake.operators.dimensions import broadcast_if_small
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.inputs import StarInputs
@@ -119,14 +119,13 @@ def arrivals_as_of(
 def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfile") -> DataFrame:
     """Keys occurring in two or more rows: rows, versions and exact repeats.
 
-    Keys are counted first, from the key column alone, so that only the rows of
-    repeated keys are compared whole.  Each step is combined on the executors
-    before its shuffle: whole rows to (row, copies), then to (key, version) (a null
-    version is a group of its own), then to the key.
+    Only the key, the version and a 128-bit fingerprint of each row are shuffled, once,
+    by key.  There rows are counted as (row, copies), then per (key, version) (a null
+    version is a group of its own), then per key.
     """
-    repeated = raw.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-    rows = raw.join(repeated, raw[key].eqNullSafe(repeated["__key"]), "left_semi")
-    copies = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    first, second = fingerprint(raw.columns)
+    rows = raw.select(key, version, first.alias("__first"), second.alias("__second")).repartition(key)
+    copies = rows.groupBy(key, version, "__first", "__second").agg(F.count(F.lit(1)).alias("__copies"))
     per_version = copies.groupBy(key, version).agg(
         F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
     )
@@ -134,7 +133,7 @@ def duplicate_records(raw: DataFrame, key: str = "cicid", version: str = "dtadfi
         F.sum("__rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("versions"),
         F.sum("__distinct").alias("__distinct_rows"),
-    )
+    ).where("rows > 1")
     return per_key.select(
         key, "rows", "versions", (F.col("rows") - F.col("__distinct_rows")).alias("exact_repeats")
     )

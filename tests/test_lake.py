@@ -216,6 +216,22 @@ def test_cube_carries_only_ids_of_records_in_several_groups(spark, scratch):
         ("all", None): (310, 304), ("state", "NY"): (305, 302), ("state", "CA"): (3, 3), ("state", None): (2, 1)}
 
 
+def test_record_jobs_shuffle_rows_once(spark, scratch):
+    raw = raw_rows(spark, [
+        {"cicid": 1.0, "dtadfile": "a", "gender": "F"}, {"cicid": 1.0, "dtadfile": "a", "insum": "F"},
+        {"cicid": -0.0, "dtadfile": "a"}, {"cicid": 0.0, "dtadfile": "a"},
+    ])
+    repeats = records.duplicate_records(raw)
+    assert len(exchanges(repeats)) == 1
+    # A value in another column makes another row; both zeros are one number.
+    assert sorted(map(tuple, repeats.collect())) == [(0.0, 2, 1, 1), (1.0, 2, 1, 0)]
+    records.upsert_latest(raw, f"{scratch}/history")
+    history = records.read_history(spark, f"{scratch}/history")
+    assert len(exchanges(history)) == 1 and history.count() == 2
+    plan = records.read_current(spark, f"{scratch}/history")._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.split("Exchange ")[1]
+
+
 def test_a_batch_without_entry_port_is_refused_whole(spark, scratch):
     first, second = cube_inputs(spark, scratch)
     s, root = StarInputs(spark, scratch), f"{scratch}/lake"
