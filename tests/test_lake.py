@@ -232,6 +232,14 @@ def test_record_jobs_shuffle_rows_once(spark, scratch):
     assert "Sort" not in plan.split("Exchange ")[1]
 
 
+def test_reconciliation_shuffles_fingerprints_instead_of_rows(spark, scratch):
+    raw_rows(spark, [{"cicid": 1.0, "i94yr": 2016.0, "i94mon": 4.0, "i94port": "NYC"}] * 3).write.parquet(f"{scratch}/i94_arrivals.parquet")
+    build.load_arrivals(spark, StarInputs(spark, scratch).raw("i94_arrivals").limit(2), f"{scratch}/lake")
+    report = build.reconcile_arrivals(spark, scratch, f"{scratch}/lake")
+    assert all("visatype" not in line for line in exchanges(report))
+    assert list(map(tuple, report.collect())) == [(2016, 4, 3, 2, 1, 0)]
+
+
 def test_a_batch_without_entry_port_is_refused_whole(spark, scratch):
     first, second = cube_inputs(spark, scratch)
     s, root = StarInputs(spark, scratch), f"{scratch}/lake"
