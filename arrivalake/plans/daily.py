@@ -27,6 +27,8 @@ CHANGES_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType() if c.startswith("entry_") else T.StringType()) for c in CELL]
     + [T.StructField(c, T.LongType()) for c in COUNTS]
 )
+#: A batch of at most so many rows is sent to every executor, so that earlier records it leaves alone are not shuffled.
+BROADCAST_IDS = 1_000_000
 #: What the counts depend on.
 _COUNTED = ["cicid", "dtadfile", "i94yr", "i94mon", "i94port", "visatype", "depdate"]
 
@@ -43,13 +45,15 @@ def read_current_arrivals(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def _moved(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """Finest cells that the batch changes, with how many arrivals and departures they gain or lose."""
-    new = latest_versions(batch.select(_COUNTED), ["cicid"], "dtadfile")
-    held = earlier.select(_COUNTED).join(new.select(F.col("cicid").alias("id")), F.col("cicid").eqNullSafe(F.col("id")), "left_semi")
     version = F.struct(F.col("dtadfile").isNotNull().alias("filed"), *[F.col(c) for c in _COUNTED if c != "cicid"])
-    both = held.select("cicid", version.alias("old"), version.alias("now")).union(
-        new.select("cicid", F.lit(None).cast(held.select(version.alias("v")).schema["v"].dataType), version)
+    # Earlier and new versions of a record meet in one shuffle; records without a new one are passed over there.
+    both = earlier.select(*_COUNTED, F.lit(True).alias("held")).union(batch.select(*_COUNTED, F.lit(False)))
+    turned = (
+        both.repartition("cicid")
+        .groupBy("cicid")
+        .agg(F.max(F.when(F.col("held"), version)).alias("old"), F.max(version).alias("now"), F.every("held").alias("untouched"))
+        .where("NOT untouched AND NOT (old <=> now)")
     )
-    turned = both.groupBy("cicid").agg(F.max("old").alias("old"), F.max("now").alias("now")).where("NOT (old <=> now)")
     signed = turned.select(F.explode(F.array(F.struct(F.lit(-1).alias("n"), F.col("old").alias("v")), F.struct(F.lit(1).alias("n"), F.col("now").alias("v")))).alias("m"))
     return signed.where("m.v IS NOT NULL").select(
         int_code("m.v.i94yr").alias("entry_year"), int_code("m.v.i94mon").alias("entry_month"),
@@ -66,14 +70,18 @@ def apply_batch(spark: SparkSession, batch: DataFrame, name: str, lake_root: str
     """
     records, cube = _tables(lake_root)
     earlier = read_batches(spark, records, ARRIVALS_RAW).where(F.col(BATCH) < name)
-    rows, without_port = latest_versions(batch.select("cicid", "dtadfile", "i94port"), ["cicid"], "dtadfile").agg(
-        F.count(F.lit(1)), F.count_if(F.col("i94port").isNull())
-    ).first()
+    rows, without_port = batch.agg(F.count(F.lit(1)), F.count_if(F.col("i94port").isNull())).first()
+    if without_port:  # perhaps only in versions that later ones replace
+        current = latest_versions(batch.select("cicid", "dtadfile", "i94port"), ["cicid"], "dtadfile")
+        without_port = current.where("i94port IS NULL").count()
     if without_port or not (rows or earlier.limit(1).count()):
         raise QualityGateError(f"current arrivals: {rows} new rows, {without_port} without an entry port")
     write_batch(batch.select(ARRIVALS_RAW.fieldNames()), records, name)
 
     taken = read_batches(spark, records, ARRIVALS_RAW).where(F.col(BATCH) == name)
+    if rows <= BROADCAST_IDS:
+        ids = F.broadcast(taken.select(F.col("cicid").alias("id")))
+        earlier = earlier.join(ids, F.col("cicid").eqNullSafe(F.col("id")), "left_semi")
     cells = with_visa_category(with_port(_moved(taken, earlier), s.ports), s.visa_types)
     moved = subtotals(cells, F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
     known = read_batches(spark, cube, CHANGES_SCHEMA).where(F.col(BATCH) < name)
