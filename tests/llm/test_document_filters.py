@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from arrivalake.llm import fuzzy_lines
 from arrivalake.llm.fuzzy_lines import drop_repeated_lines
 from arrivalake.llm.mixing import mix
 from arrivalake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -214,3 +216,17 @@ def test_which_lines_are_alike(spark):
     kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''")
     found = Counter(r["doc_id"] // 100 for r in kept.collect())
     assert [found[k] for k in range(len(cases))] == [n for _, n in cases]
+
+
+def test_lines_meet_under_few_rows_and_not_under_common_phrases(spark):
+    """Made-up lines that share one phrase, and two that are alike."""
+    rng = random.Random(3)
+    lines = [["read", "more", "about", *(f"w{rng.randrange(10**6)}" for _ in range(20))] for _ in range(400)]
+    lines.append([*lines[0][:-1], "changed"])
+    words, sizes = fuzzy_lines._hashes([word for line in lines for word in line]), np.full(len(lines), 23)
+    docs = spark.createDataFrame([(" ".join(line),) for line in lines], "text string")
+    pairs, line = fuzzy_lines.picked_pairs(words, sizes, fuzzy_lines._common(docs, len(lines)), 0.8)
+    keys, counts = line.astype("<u8"), fuzzy_lines.word_counts(words, sizes)
+    met = fuzzy_lines.buckets(pairs, keys, sizes[line], counts[line], 0.8)
+    assert met and {tuple(bucket.tolist()) for bucket in met} == {(0, 400)}
+    assert np.unique(pairs, return_counts=True)[1].max() == 2
