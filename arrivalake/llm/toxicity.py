@@ -163,23 +163,35 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """Landmark similarities of tokens, each distinct token computed once."""
+    """Landmark similarities of tokens, each distinct token computed once.
+
+    Most tokens are like no landmark: they share the first row, of zeros.
+    """
 
     def __init__(self, landmarks: list[str]):
-        self.landmarks, self.place = landmarks, {}
-        self.rows, self.ends = np.zeros((0, len(landmarks)), np.float32), np.zeros(0, bool)
+        self.landmarks = landmarks
+        self.clear()
+
+    def clear(self) -> None:
+        #: Twice a token's row, and one more if the token ends a sentence.
+        self.place: dict[str, int] = {}
+        self.rows, self.used = np.zeros((1024, len(self.landmarks)), np.float32), 1
 
     def add(self, new: list[str]) -> None:
-        if len(self.place) + len(new) > len(self.rows):
-            raise IndexError("no room")
         cut = [parts(token) for token in new]
         distinct = {part: k for k, part in enumerate(dict.fromkeys(part for c in cut for part in c))}
         found = matches(list(distinct), self.landmarks)[[distinct[part] for c in cut for part in c]]
         sizes = np.array([len(c) for c in cut])
-        first = len(self.place)
-        self.rows[first : first + len(new)] = np.maximum.reduceat(found, np.cumsum(sizes) - sizes, axis=0)
-        self.ends[first : first + len(new)] = [token[-1] in ".!?" for token in new]
-        self.place.update(zip(new, range(first, first + len(new))))
+        found = np.maximum.reduceat(found, np.cumsum(sizes) - sizes, axis=0)
+        like = found.any(axis=1)
+        end = self.used + int(like.sum())
+        if end > len(self.rows):
+            more = np.zeros((max(end, len(self.rows) * 3 // 2) - len(self.rows), len(self.landmarks)), np.float32)
+            self.rows = np.concatenate([self.rows, more])
+        self.rows[self.used : end] = found[like]
+        rows = np.where(like, self.used + np.cumsum(like) - 1, 0).tolist()
+        self.used = end
+        self.place.update((token, 2 * row + (token[-1] in ".!?")) for token, row in zip(new, rows))
 
     def sentences(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """(vector, text number) of each sentence: its best match with each landmark.
@@ -187,10 +199,8 @@ class WordTable:
         A sentence runs to a token with a closing mark, or to the end of its text.
         """
         wanted = set().union(*texts)
-        if len(self.place) + len(wanted) > len(self.rows):
-            room = max(MEMORY_WORDS, len(wanted))
-            self.place = {}
-            self.rows, self.ends = np.zeros((room, len(self.landmarks)), np.float32), np.zeros(room, bool)
+        if len(self.place) + len(wanted) > MEMORY_WORDS:
+            self.clear()
         new = list(wanted.difference(self.place))
         if new:
             self.add(new)
@@ -198,8 +208,8 @@ class WordTable:
         owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
         if not len(at):
             return np.zeros((0, len(self.landmarks)), np.float32), owner
-        starts = np.concatenate([[0], np.flatnonzero(self.ends[at[:-1]] | (owner[1:] != owner[:-1])) + 1])
-        return np.maximum.reduceat(self.rows[at], starts, axis=0), owner[starts]
+        starts = np.concatenate([[0], np.flatnonzero((at[:-1] % 2 == 1) | (owner[1:] != owner[:-1])) + 1])
+        return np.maximum.reduceat(self.rows[at // 2], starts, axis=0), owner[starts]
 
 
 @dataclass
@@ -216,7 +226,9 @@ class Model:
         worst = np.full(len(texts), -np.inf)
         if self.landmarks:
             memory = worker_memory(f"toxicity {self.landmarks}")
-            table = memory.setdefault("table", WordTable(self.landmarks))
+            if "table" not in memory:
+                memory["table"] = WordTable(self.landmarks)
+            table = memory["table"]
             vectors, owner = table.sentences([tokens(text) for text in texts])
             np.maximum.at(worst, owner, vectors @ self.weights)
         return _logistic(self.slope * np.where(np.isfinite(worst), worst, 0.0) + self.offset)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arrivalake.llm import packing, token_files
+from arrivalake.llm.common import worker_memory
 from arrivalake.llm.mixing import mix, poisson_steps
 from arrivalake.llm.nearest_vectors import nearest_vectors
 from arrivalake.llm.sharding import assign_shards
 from arrivalake.llm.tokens import vocabulary
-from arrivalake.llm.toxicity import choose_landmarks, drop_toxic, train
+from arrivalake.llm.toxicity import WordTable, choose_landmarks, drop_toxic, train
 
 TEXTS = [
     "Plain words, repeated words. And more", None, "", "  two  spaces \n\n and\ttabs ", "a... b ,c _. x's. y'll, 3.5,6", "É'S ok ñ ΟΔΟΣ",
@@ -169,3 +170,18 @@ def test_landmarks_cover_rare_insults_and_those_of_one_stem():
     insults = ["blockhead"] * 100 + ["blockfoot"] * 100 + ["dumbwit"] * 3
     texts = [[f"w{k}", insult] for k, insult in enumerate(insults)] + [[f"w{k}", "plain"] for k in range(200)]
     assert set(choose_landmarks(texts, np.arange(len(texts)) < len(insults), 20)) == {"blockhead", "blockfoot", "dumbwit"}
+
+
+def test_words_like_no_landmark_take_no_room():
+    """Made-up words, one of them a landmark."""
+    table = WordTable(["blorfing"])
+    vectors, owner = table.sentences([["xyzzy", "quux.", "blorfing"], [], ["quux."]])
+    assert vectors[:, 0].round(3).tolist() == [0, 1, 0] and owner.tolist() == [0, 0, 2]
+    assert len(table.rows) < 10_000
+
+
+def test_a_worker_process_keeps_the_memory_of_one_owner():
+    first = worker_memory("first")
+    first["words"] = 1
+    assert worker_memory("first") is first
+    assert worker_memory("second") == {} and worker_memory("first") == {}
