@@ -230,3 +230,22 @@ def test_lines_meet_under_few_rows_and_not_under_common_phrases(spark):
     met = fuzzy_lines.buckets(pairs, keys, sizes[line], counts[line], 0.8)
     assert met and {tuple(bucket.tolist()) for bucket in met} == {(0, 400)}
     assert np.unique(pairs, return_counts=True)[1].max() == 2
+
+
+def test_alike_lines_share_as_many_pairs_as_is_sure():
+    """Made-up lines of 5 to 60 words, each beside a version with up to a fifth of its words edited."""
+    rng = random.Random(12)
+    lines = []
+    for vocabulary in [40] * 150 + [5_000] * 150:
+        line = [f"w{rng.randrange(vocabulary)}" for _ in range(rng.randint(5, 60))]
+        edited = list(line)
+        for _ in range(len(line) // 5):
+            at = rng.randrange(len(edited))
+            edited[at : at + 1] = rng.choice([["new"], [edited[at], "new"]])
+        lines += [line, edited]
+    sizes, nothing = np.array([len(line) for line in lines]), (np.zeros(0, np.uint32), np.zeros(0, np.uint8))
+    pairs, line = fuzzy_lines.picked_pairs(fuzzy_lines._hashes([w for words in lines for w in words]), sizes, (nothing, nothing), 0.8)
+    sure, picked = fuzzy_lines.sure_pairs(pairs, line, sizes), [set(pairs[line == k].tolist()) for k in range(len(lines))]
+    for k in range(0, len(lines), 2):
+        assert len(picked[k] & picked[k + 1]) >= min(sure[k], sure[k + 1]), lines[k]
+    assert {1, 2, 3} == set(sure.tolist())
