@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arrivalake.functions.codes import int_code
+from arrivalake.operators.dimensions import rows_with_keys
 from arrivalake.plans import sql_blocks as _sql
 from arrivalake.plans.cities import CUBE_COLUMNS, CUBE_LEVELS, subtotals
 from arrivalake.plans.inputs import StarInputs
@@ -27,7 +28,7 @@ CHANGES_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType() if c.startswith("entry_") else T.StringType()) for c in CELL]
     + [T.StructField(c, T.LongType()) for c in COUNTS]
 )
-#: A batch of at most so many rows is sent to every executor, so that earlier records it leaves alone are not shuffled.
+#: The ids of a batch of at most so many rows are sent to every executor, those of a larger one as a map of bits.
 BROADCAST_IDS = 1_000_000
 #: What the counts depend on.
 _COUNTED = ["cicid", "dtadfile", "i94yr", "i94mon", "i94port", "visatype", "depdate"]
@@ -79,9 +80,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, name: str, lake_root: str
     write_batch(batch.select(ARRIVALS_RAW.fieldNames()), records, name)
 
     taken = read_batches(spark, records, ARRIVALS_RAW).where(F.col(BATCH) == name)
+    # Earlier records that the batch leaves alone are not shuffled.
     if rows <= BROADCAST_IDS:
         ids = F.broadcast(taken.select(F.col("cicid").alias("id")))
         earlier = earlier.join(ids, F.col("cicid").eqNullSafe(F.col("id")), "left_semi")
+    elif not earlier.isEmpty():
+        earlier = rows_with_keys(earlier, "cicid", taken, rows)
     cells = with_visa_category(with_port(_moved(taken, earlier), s.ports), s.visa_types)
     moved = subtotals(cells, F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
     known = read_batches(spark, cube, CHANGES_SCHEMA).where(F.col(BATCH) < name)
