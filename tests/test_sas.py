@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from arrivalake.plans.tables import immigration_rows
 from arrivalake.schemas import ARRIVALS_RAW
@@ -84,3 +85,17 @@ def test_page_layout_and_cuts_do_not_change_the_rows(spark, scratch, layout, n):
     for split_bytes in (0, 65536, 200000, 1 << 30):
         rows = ingest_sas(spark, scratch, split_bytes=split_bytes).select("cicid", "i94port").collect()
         assert sorted(map(tuple, rows)) == expected, split_bytes
+
+
+def test_only_declared_columns_are_decoded(spark, scratch):
+    # Made up: a column that is not declared holds bytes that are no UTF-8, and a number is stored as text.
+    frame = pd.DataFrame({"cicid": [1.0, 2.0, 3.0], "i94port": ["NYC", None, "Zürich"], "i94bir": ["41", "x", None], "extra": ["a§", "b", None]})
+    write_sas7bdat(f"{scratch}/one.sas7bdat", frame)
+    with open(f"{scratch}/one.sas7bdat", "rb") as f:
+        content = f.read().replace("a§".encode(), b"a\xff\xfe")
+    with open(f"{scratch}/one.sas7bdat", "wb") as f:
+        f.write(content)
+    needed = StructType([ARRIVALS_RAW[c] for c in ("cicid", "i94port", "i94bir")])
+    for split_bytes in (0, 65536):
+        rows = ingest_sas(spark, scratch, needed, split_bytes=split_bytes).collect()
+        assert sorted(map(tuple, rows)) == [(1.0, "NYC", 41.0), (2.0, None, None), (3.0, "Zürich", None)]
