@@ -7,11 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from arrivalake.llm import fuzzy_lines
+from arrivalake.llm.common import worker_memory
 from arrivalake.llm.fuzzy_lines import drop_repeated_lines
 from arrivalake.llm.mixing import mix
 from arrivalake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -249,3 +251,22 @@ def test_alike_lines_share_as_many_pairs_as_is_sure():
     for k in range(0, len(lines), 2):
         assert len(picked[k] & picked[k + 1]) >= min(sure[k], sure[k + 1]), lines[k]
     assert {1, 2, 3} == set(sure.tolist())
+
+
+def test_line_removal_frees_what_earlier_steps_remembered():
+    rows = {"doc_id": [1], "text_id": [1], "text": ["one line of five words"]}
+
+    class Table:
+        """Runs the task's function in this process."""
+
+        def selectExpr(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return list(run(iter([pa.RecordBatch.from_pydict(rows)])))
+
+    for step in (fuzzy_lines._line_table, fuzzy_lines._word_table):
+        remembered = worker_memory("an earlier step")
+        remembered["words"] = "made up"
+        assert step(Table())[0].num_rows == 1
+        assert worker_memory("an earlier step") == {}
